@@ -91,10 +91,26 @@ def geohash_of_xy(x, y, precision: int = DEFAULT_PRECISION) -> Column:
 
 
 def geohash(lon, lat, precision: int = DEFAULT_PRECISION) -> Column:
-    """Geohash cell of a point, as text of ``precision`` characters."""
+    """Geohash cell of a point, as text of ``precision`` characters.
+
+    The grid indices appear many times in the bit interleave; inside a wide
+    plan prefer ``with_geohash``, which computes them once as columns.
+    """
     return geohash_of_xy(cell_x(lon, precision), cell_y(lat, precision), precision)
 
 
+def with_geohash(df, lon: str = "lon", lat: str = "lat", out: str = "geohash",
+                 precision: int = DEFAULT_PRECISION):
+    """Add the geohash of each row's point, computing the grid indices once."""
+    gx, gy = f"_{out}_x", f"_{out}_y"
+    return (
+        df.withColumn(gx, cell_x(_col(lon), precision).cast("long"))
+        .withColumn(gy, cell_y(_col(lat), precision).cast("long"))
+        .withColumn(out, geohash_of_xy(F.col(gx), F.col(gy), precision))
+        .drop(gx, gy)
+    )
+
+
 def arc_degrees(radius_m: float) -> float:
     """Angle in degrees subtended by ``radius_m`` along a great circle."""
     return math.degrees(radius_m / EARTH_RADIUS_M)

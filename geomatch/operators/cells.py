@@ -15,19 +15,19 @@ from geomatch.functions.geo import (
     DEFAULT_PRECISION,
     arc_degrees,
     cell_y,
-    geohash,
     geohash_of_xy,
     grid_bits,
     haversine_m,
     lon_half_width_deg,
     reaches_pole,
+    with_geohash,
 )
 
 
 def key_by_cell(df: DataFrame, lon: str = "lon", lat: str = "lat", precision: int = DEFAULT_PRECISION,
                 out: str = "geohash") -> DataFrame:
     """Add the geohash cell of each row's point."""
-    return df.withColumn(out, geohash(F.col(lon), F.col(lat), precision))
+    return with_geohash(df, lon, lat, out, precision)
 
 
 def buffer_points(df: DataFrame, radius_m: float = BUFFER_RADIUS_M, out: str = "buffer_m") -> DataFrame:

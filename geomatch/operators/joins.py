@@ -112,6 +112,21 @@ def default_cell_m(radius_m: float) -> float:
     return max(2.0 * float(radius_m), 250.0)
 
 
+def _interval_ms(ms: int) -> Column:
+    """A day-time interval literal of ``ms`` milliseconds."""
+    return F.expr(f"INTERVAL '{ms / 1000:.3f}' SECOND")
+
+
+def _within(left_ts: str, right_ts: str, before_ms: int, after_ms: int) -> list[Column]:
+    """``left - before <= right <= left + after`` on the raw timestamp columns.
+
+    Kept on the event-time columns themselves so that a streaming join with
+    watermarks can work out when state may be dropped.
+    """
+    lt, rt = F.col(left_ts), F.col(right_ts)
+    return [rt >= lt - _interval_ms(before_ms), rt <= lt + _interval_ms(after_ms)]
+
+
 def _time_buckets(ts_ms: Column, before_ms: int, after_ms: int, bucket_ms: int) -> Column:
     lo = F.floor((ts_ms - before_ms) / bucket_ms)
     hi = F.floor((ts_ms + after_ms) / bucket_ms)
@@ -160,11 +175,10 @@ def radius_join(
         .withColumnRenamed(_CELL, _CELL + "_r")
         .withColumnRenamed(_BUCKET, _BUCKET + "_r")
     )
-    dt = F.unix_millis(F.col(right_ts)) - F.unix_millis(F.col(left_ts))
     dist = haversine_m(llon, llat, rlon, rlat)
     cond = [F.col(_CELL) == F.col(_CELL + "_r"), F.col(_BUCKET) == F.col(_BUCKET + "_r")]
     cond += [F.col(a) == F.col(b) for a, b in on]
-    cond += [dt >= -before_ms, dt <= after_ms, dist <= float(radius_m)]
+    cond += _within(left_ts, right_ts, before_ms, after_ms) + [dist <= float(radius_m)]
     joined = lk.join(rk, on=cond, how="inner")
     return joined.drop(_CELL, _BUCKET, _CELL + "_r", _BUCKET + "_r").withColumn(distance_col, dist)
 
@@ -190,10 +204,9 @@ def interval_join(
         _BUCKET, F.explode(_time_buckets(lts, before_ms, after_ms, bucket_ms))
     )
     rk = right.where(F.col(right_ts).isNotNull()).withColumn(_BUCKET + "_r", F.floor(rts / bucket_ms))
-    dt = rts - lts
     cond = [F.col(_BUCKET) == F.col(_BUCKET + "_r")]
     cond += [F.col(a) == F.col(b) for a, b in on]
-    cond += [dt >= -before_ms, dt <= after_ms]
+    cond += _within(left_ts, right_ts, before_ms, after_ms)
     return lk.join(rk, on=cond, how="inner").drop(_BUCKET, _BUCKET + "_r")
 
 

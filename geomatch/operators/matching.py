@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomatch.functions.geo import BUFFER_RADIUS_M, DEFAULT_PRECISION, MATCH_RADIUS_M, geohash
+from geomatch.functions.geo import BUFFER_RADIUS_M, DEFAULT_PRECISION, MATCH_RADIUS_M, with_geohash
 from geomatch.operators.joins import radius_join
 
 # Window of the service: a ping may be 5 ms older and up to 120 s newer than the request.
@@ -76,8 +76,9 @@ def as_taxis(positions: DataFrame) -> DataFrame:
 def shape_matches(pairs: DataFrame, buffer_m: float = BUFFER_RADIUS_M,
                   precision: int = DEFAULT_PRECISION) -> DataFrame:
     """Add the output key (the taxi's cell), the buffer and the match time."""
-    return pairs.select(
-        geohash(F.col("taxi_lon"), F.col("taxi_lat"), precision).alias("geohash"),
+    keyed = with_geohash(pairs, "taxi_lon", "taxi_lat", "geohash", precision)
+    return keyed.select(
+        "geohash",
         "person_id",
         "person_ts",
         "person_lon",

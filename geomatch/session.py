@@ -34,6 +34,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "geoma
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     conf["spark.driver.memory"] = "8g"
     for k, v in conf.items():
         b = b.config(k, v)
