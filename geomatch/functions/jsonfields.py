@@ -38,29 +38,46 @@ def is_json_object(parsed: Column) -> Column:
     return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
 
 
-def uuid_of(raw_id_object: Column) -> Column:
-    """Lower-case UUID from raw text ``{"id":"<uuid>"}``; null unless it is one."""
-    text = F.from_json(raw_id_object, "id string")["id"]
+def id_text(raw_id_object: Column) -> Column:
+    """The ``id`` text of raw JSON ``{"id":"<uuid>"}``."""
+    return F.from_json(raw_id_object, "id string")["id"]
+
+
+def uuid_text(text: Column) -> Column:
+    """Lower-case ``text`` when it is a UUID, else null."""
     return F.when(text.rlike(UUID_PATTERN), F.lower(text))
 
 
+def uuid_of(raw_id_object: Column) -> Column:
+    """Lower-case UUID from raw text ``{"id":"<uuid>"}``; null unless it is one.
+
+    Parses the text twice; on wide plans store ``id_text`` as a column first
+    and apply ``uuid_text`` to it.
+    """
+    return uuid_text(id_text(raw_id_object))
+
+
 def is_uuid(text: Column) -> Column:
     return F.coalesce(text.rlike(UUID_PATTERN), F.lit(False))
 
 
-def point_of(raw_point: Column) -> Column:
-    """Decode raw GeoJSON point text to ``struct<lon, lat, ok>``.
+def parse_point(raw_point: Column) -> Column:
+    """Raw GeoJSON point text parsed as ``struct<type, coordinates array<double>>``."""
+    return F.from_json(raw_point, "type string, coordinates array<double>")
+
+
+def point_fields(parsed: Column) -> Column:
+    """``struct<lon, lat, ok>`` of a ``parse_point`` result.
 
     ``ok`` holds when the value is an object with type "Point" and exactly two
     finite JSON numbers as coordinates, longitude first, inside the valid
     ranges. Strings are not numbers: they null the typed array.
     """
-    p = F.from_json(raw_point, "type string, coordinates array<double>")
-    coords = p["coordinates"]
+    coords = parsed["coordinates"]
     lon = F.try_element_at(coords, F.lit(1))
     lat = F.try_element_at(coords, F.lit(2))
     ok = (
-        (p["type"] == "Point")
+        (parsed["type"] == "Point")
         & (F.size(coords) == 2)
         & lon.isNotNull()
         & lat.isNotNull()
@@ -72,12 +89,30 @@ def point_of(raw_point: Column) -> Column:
     return F.struct(lon.alias("lon"), lat.alias("lat"), F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
+def point_of(raw_point: Column) -> Column:
+    """Decode raw GeoJSON point text to ``struct<lon, lat, ok>`` (see ``point_fields``).
+
+    The parse is repeated for every field the checks read; on wide plans
+    store ``parse_point`` as a column first and apply ``point_fields`` to it.
+    """
+    return point_fields(parse_point(raw_point))
+
+
+def parse_circle(raw_circle: Column) -> Column:
+    """Raw wire circle text parsed as ``struct<radius, properties<radius_units>>``."""
+    return F.from_json(raw_circle, "radius double, properties struct<radius_units: string>")
+
+
+def circle_fields(parsed: Column) -> Column:
+    """Radius in metres of a parsed wire circle whose radius is a number in km, else null."""
+    r = parsed["radius"]
+    good = r.isNotNull() & ~F.isnan(r) & (parsed["properties"]["radius_units"] == "km")
+    return F.when(good, r * 1000.0)
+
+
 def circle_radius_m(raw_circle: Column) -> Column:
     """Radius in metres of a wire circle whose radius is a number in km, else null."""
-    c = F.from_json(raw_circle, "radius double, properties struct<radius_units: string>")
-    r = c["radius"]
-    good = r.isNotNull() & ~F.isnan(r) & (c["properties"]["radius_units"] == "km")
-    return F.when(good, r * 1000.0)
+    return circle_fields(parse_circle(raw_circle))
 
 
 def utf8(binary: Column) -> Column:

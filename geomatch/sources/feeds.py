@@ -26,11 +26,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomatch.functions.jsonfields import (
-    circle_radius_m,
+    circle_fields,
+    id_text,
     is_json_object,
-    point_of,
+    parse_circle,
+    parse_point,
+    point_fields,
     raw_object,
-    uuid_of,
+    uuid_text,
 )
 
 ENVELOPE_DDL = (
@@ -89,6 +92,19 @@ def _settled(df: DataFrame, *cols) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*cols))))
 
 
+def _parsed(e: DataFrame, ids: dict, points: dict) -> DataFrame:
+    """Add decoded id and point columns, each JSON fragment parsed exactly once.
+
+    Every parse is stored as a column of its own before the checks read it,
+    so the optimizer keeps one evaluation per row instead of inlining the
+    parse into each field access.
+    """
+    e = e.withColumns({f"{n}_text": id_text(raw) for n, raw in ids.items()})
+    e = e.withColumns({f"{n}_json": parse_point(raw) for n, raw in points.items()})
+    e = e.withColumns({n: uuid_text(F.col(f"{n}_text")) for n in ids})
+    return e.withColumns({n: point_fields(F.col(f"{n}_json")) for n in points})
+
+
 def _envelope(env: DataFrame) -> DataFrame:
     return env.select(
         "partition",
@@ -104,7 +120,7 @@ def classify_positions(env: DataFrame) -> DataFrame:
     e = _envelope(env)
     top = raw_object(F.col("raw_value"), "id", "position")
     e = e.withColumn("_top", top)
-    e = e.withColumn("_id", uuid_of(F.col("_top.id"))).withColumn("_pt", point_of(F.col("_top.position")))
+    e = _parsed(e, {"_id": F.col("_top.id")}, {"_pt": F.col("_top.position")})
     return _settled(
         e,
         "partition",
@@ -124,9 +140,7 @@ def classify_requests(env: DataFrame) -> DataFrame:
     """Every request message with its reason and decoded request columns."""
     e = _envelope(env)
     e = e.withColumn("_top", raw_object(F.col("raw_value"), "personId", "position"))
-    e = e.withColumn("_id", uuid_of(F.col("_top.personId"))).withColumn(
-        "_pt", point_of(F.col("_top.position"))
-    )
+    e = _parsed(e, {"_id": F.col("_top.personId")}, {"_pt": F.col("_top.position")})
     return _settled(
         e,
         "partition",
@@ -152,12 +166,12 @@ def classify_matches(env: DataFrame) -> DataFrame:
     e = e.withColumn("_top", raw_object(F.col("raw_value"), "bufferedPerson", "taxi"))
     e = e.withColumn("_bp", raw_object(F.col("_top.bufferedPerson"), "personId", "position", "buffer"))
     e = e.withColumn("_tx", raw_object(F.col("_top.taxi"), "id", "position"))
-    e = (
-        e.withColumn("_pid", uuid_of(F.col("_bp.personId")))
-        .withColumn("_tid", uuid_of(F.col("_tx.id")))
-        .withColumn("_ppt", point_of(F.col("_bp.position")))
-        .withColumn("_tpt", point_of(F.col("_tx.position")))
+    e = _parsed(
+        e,
+        {"_pid": F.col("_bp.personId"), "_tid": F.col("_tx.id")},
+        {"_ppt": F.col("_bp.position"), "_tpt": F.col("_tx.position")},
     )
+    e = e.withColumn("_circle", parse_circle(F.col("_bp.buffer")))
     ids_ok = F.col("_pid").isNotNull() & F.col("_tid").isNotNull()
     points_ok = F.col("_ppt.ok") & F.col("_tpt.ok")
     return _settled(
@@ -172,7 +186,7 @@ def classify_matches(env: DataFrame) -> DataFrame:
         F.col("_pid").alias("person_id"),
         F.col("_ppt.lon").alias("person_lon"),
         F.col("_ppt.lat").alias("person_lat"),
-        circle_radius_m(F.col("_bp.buffer")).alias("buffer_m"),
+        circle_fields(F.col("_circle")).alias("buffer_m"),
         F.col("_tid").alias("taxi_id"),
         F.col("_tpt.lon").alias("taxi_lon"),
         F.col("_tpt.lat").alias("taxi_lat"),
