@@ -93,3 +93,20 @@ def test_live_candidates_ties_and_ttl(spark):
     assert [r["taxi_lon"] for r in views.live_candidates(df).collect()] == [2.0]
     as_of = views.live_candidates(df, as_of=T0 + dt.timedelta(seconds=5)).collect()
     assert as_of == []
+
+
+def test_live_candidates_as_of_keeps_known_matches_of_open_requests(spark):
+    sec = lambda s: T0 + dt.timedelta(seconds=s)
+    # Request p opens at T0, q at T0 + 20 s; the instant is T0 + 12 s.
+    m = [("p", "t", sec(0), sec(4), 1.0, 1.0, 5.0, sec(4), 0, 1),
+         ("p", "t", sec(0), sec(9), 2.0, 2.0, 6.0, sec(9), 0, 2),
+         ("p", "t", sec(0), sec(13), 3.0, 3.0, 7.0, sec(13), 0, 3),
+         ("p", "u", sec(0), sec(12), 4.0, 4.0, 8.0, sec(12), 0, 4),
+         ("q", "t", sec(20), sec(21), 5.0, 5.0, 9.0, sec(21), 0, 5)]
+    df = spark.createDataFrame(m, "person_id string, taxi_id string, person_ts timestamp, taxi_ts timestamp, "
+                                  "taxi_lon double, taxi_lat double, distance_m double, match_ts timestamp, "
+                                  "taxi_partition int, taxi_offset bigint")
+    got = sorted((r["person_id"], r["taxi_id"], r["taxi_lon"])
+                 for r in views.live_candidates(df, as_of=sec(12)).collect())
+    assert got == [("p", "t", 2.0), ("p", "u", 4.0)]
+    assert views.live_candidates(df, as_of=sec(16)).collect() == []
