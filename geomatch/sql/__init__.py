@@ -2,7 +2,8 @@
 
 Each ``<name>.sql`` file computes the rows of the job of the same name over
 views named after the input tables. Files that build on decoded feeds expect
-views ``ingest_requests`` / ``ingest_positions`` / ``ingest_matches``;
+views ``ingest_requests`` / ``ingest_positions`` / ``ingest_matches`` (or
+``feed_reasons``, every message with its validation outcome);
 ``reference_sql`` prefixes those as common table expressions so the result is
 one statement over the raw tables.
 """
@@ -14,7 +15,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # Decoded inputs a statement may name, and the statement that defines each.
-_DEPENDENCIES = ("ingest_requests", "ingest_positions", "ingest_matches", "match_nearby")
+_DEPENDENCIES = ("feed_reasons", "ingest_requests", "ingest_positions", "ingest_matches", "match_nearby")
 
 
 def sql_text(name: str) -> str:
@@ -32,7 +33,9 @@ def reference_sql(name: str) -> str:
     for dep in _DEPENDENCIES:
         if dep != name and dep in body:
             needed.append(dep)
-    # match_nearby itself needs the decoded feeds.
+    # ingest_matches reads the classified feeds; match_nearby needs the decoded feeds.
+    if "ingest_matches" in needed and "feed_reasons" not in needed:
+        needed.insert(0, "feed_reasons")
     if "match_nearby" in needed:
         for dep in ("ingest_requests", "ingest_positions"):
             if dep not in needed:
