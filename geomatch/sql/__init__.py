@@ -1,22 +1,21 @@
 """Reference SQL (DuckDB dialect) that states what some jobs return.
 
 Each ``<name>.sql`` file computes the rows of the job of the same name over
-views named after the input tables. Files that build on decoded feeds expect
-views ``ingest_requests`` / ``ingest_positions`` / ``ingest_matches`` (or
+views named after the input tables. A file may also read the result of
+another file by its name (for example ``ingest_positions`` or
 ``feed_reasons``, every message with its validation outcome);
-``reference_sql`` prefixes those as common table expressions so the result is
-one statement over the raw tables.
+``reference_sql`` adds each such statement, and the ones it reads in turn,
+as common table expressions, so the result is one statement over the raw
+tables.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
 
-# Decoded inputs a statement may name, and the statement that defines each.
-_DEPENDENCIES = ("feed_reasons", "ingest_requests", "ingest_positions", "ingest_matches", "match_nearby")
-
 
 def sql_text(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
@@ -26,29 +25,37 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
+def available() -> list[str]:
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
+
+
+def _reads(name: str, names: list[str]) -> list[str]:
+    body = _strip_comments(sql_text(name))
+    return [n for n in names if n != name and re.search(rf"\b{n}\b", body)]
+
+
+def _inputs_in_order(name: str) -> list[str]:
+    """Statements ``name`` reads, directly or not, each after the ones it reads."""
+    names = available()
+    order: list[str] = []
+
+    def visit(n: str) -> None:
+        for dep in _reads(n, names):
+            if dep not in order:
+                visit(dep)
+                order.append(dep)
+
+    visit(name)
+    return order
+
+
 def reference_sql(name: str) -> str:
     """One DuckDB statement over the raw tables computing job ``name``."""
     body = _strip_comments(sql_text(name)).strip()
-    needed = []
-    for dep in _DEPENDENCIES:
-        if dep != name and dep in body:
-            needed.append(dep)
-    # ingest_matches reads the classified feeds; match_nearby needs the decoded feeds.
-    if "ingest_matches" in needed and "feed_reasons" not in needed:
-        needed.insert(0, "feed_reasons")
-    if "match_nearby" in needed:
-        for dep in ("ingest_requests", "ingest_positions"):
-            if dep not in needed:
-                needed.insert(0, dep)
+    needed = _inputs_in_order(name)
     if not needed:
         return body
-    ctes = []
-    for dep in needed:
-        ctes.append(f"{dep} AS (\n{_strip_comments(sql_text(dep)).strip()}\n)")
+    ctes = [f"{dep} AS (\n{_strip_comments(sql_text(dep)).strip()}\n)" for dep in needed]
     if body.upper().startswith("WITH "):
         return "WITH " + ",\n".join(ctes) + ",\n" + body[5:]
     return "WITH " + ",\n".join(ctes) + "\n" + body
-
-
-def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
