@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geomatch.operators.matching import match_nearby
-from geomatch.session import table_path
+from geomatch.session import spread_input, table_path
 from geomatch.sources.feeds import decode, read_feed, store_decoded, DecodedFeed
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread_input(spark.read.parquet(table_path(data_dir, name)))
 
 
 def feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from geomatch.functions.geo import with_geohash
 from geomatch.operators import history
-from geomatch.plans.common import stored_feed, table
-from geomatch.session import RunDir
+from geomatch.plans.common import feed, table
+from geomatch.session import RunDir, spread_input
+from geomatch.sources.feeds import CLASSIFIERS, one_per_offset
 
 
 def location_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(history.HISTORY_DDL).parquet(f"{data_dir}/location_log.parquet")
+    return spread_input(spark.read.schema(history.HISTORY_DDL).parquet(f"{data_dir}/location_log.parquet"))
 
 
 def probes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,20 +32,18 @@ def location_history_archive_job(spark: SparkSession, data_dir: str) -> DataFram
     """Archive every valid ping and request, keyed by its cell, into the history.
 
     The stored value is the message text unchanged; the archive also keeps the
-    kind of record and the message's partition and offset.
+    kind of record and the message's partition and offset. Invalid messages
+    are left out (the feed jobs quarantine them).
     """
     run = RunDir(spark, "location_history_archive")
-    pos = stored_feed(spark, data_dir, "position_feed", run.path("positions")).valid
-    req = stored_feed(spark, data_dir, "request_feed", run.path("requests")).valid
-    raw_values = {
-        name: spark.read.parquet(f"{data_dir}/{name}.parquet")
-        .select("partition", "offset", F.col("value").cast("string").alias("value"))
-        .distinct()
-        for name in ("position_feed", "request_feed")
-    }
     rows = None
-    for kind, typed, name in (("position", pos, "position_feed"), ("request", req, "request_feed")):
-        part = with_geohash(typed.join(raw_values[name], ["partition", "offset"]), out="key").select(
+    for kind, name in (("position", "position_feed"), ("request", "request_feed")):
+        # One pass per feed: the classification keeps each message's text, so
+        # valid rows carry their value without reading the feed a second time.
+        classify, columns, _ = CLASSIFIERS[name]
+        valid = classify(feed(spark, data_dir, name)).where(F.col("reason") == "ok")
+        typed = one_per_offset(valid.select(*columns, F.col("raw_value").alias("value")))
+        part = with_geohash(typed, out="key").select(
             F.lit(kind).alias("kind"),
             "key",
             F.unix_millis(F.col("ts")).alias("ts_ms"),

@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomatch.session import spread_input
 from geomatch.functions.jsonfields import (
     circle_fields,
     id_text,
@@ -70,7 +71,7 @@ MATCHES_DDL = (
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read a captured feed with the fixed envelope schema (no inference)."""
-    return spark.read.schema(ENVELOPE_DDL).parquet(path)
+    return spread_input(spark.read.schema(ENVELOPE_DDL).parquet(path))
 
 
 def _reason(value: Column, top: Column, id_ok: Column, point_ok: Column) -> Column:
