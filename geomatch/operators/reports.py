@@ -115,3 +115,26 @@ def request_cover(requests: DataFrame, radius_m: float, precision: int = DEFAULT
     return cover_cells(requests.select("partition", "offset", "person_id", "lon", "lat"), radius_m, precision).select(
         "partition", "offset", "person_id", "geohash"
     )
+
+
+def request_fulfilment_per_cell_day(requests: DataFrame, matches: DataFrame,
+                                    precision: int = DEFAULT_PRECISION) -> DataFrame:
+    """Requests per request cell and UTC day, how many got a candidate, and the share.
+
+    Matches are first folded to one row per request row, so the join sees at
+    most one row per request on the match side however many taxis it drew.
+    """
+    matched = matches.groupBy("person_partition", "person_offset").agg(F.count(F.lit(1)).alias("_matches"))
+    r = with_geohash(requests, precision=precision).select(
+        "geohash", utc_day(F.col("ts")).alias("day"), "partition", "offset"
+    )
+    j = r.join(
+        matched,
+        (F.col("partition") == F.col("person_partition")) & (F.col("offset") == F.col("person_offset")),
+        "left",
+    )
+    counts = j.groupBy("geohash", "day").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("_matches").alias("matched"),
+    )
+    return counts.withColumn("matched_share", F.col("matched") / F.col("requests"))

@@ -218,3 +218,9 @@ def merge_matches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_matches(("archive", archived_matches(spark, data_dir)), ("computed", matches(spark, data_dir)))
 
 
+
+
+def request_fulfilment_per_cell_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of requests per request cell and day that got at least one candidate taxi."""
+    req = requests(spark, data_dir)
+    return reports.request_fulfilment_per_cell_day(req, match_nearby(req, positions(spark, data_dir)))

@@ -110,3 +110,23 @@ def test_live_candidates_as_of_keeps_known_matches_of_open_requests(spark):
                  for r in views.live_candidates(df, as_of=sec(12)).collect())
     assert got == [("p", "t", 2.0), ("p", "u", 4.0)]
     assert views.live_candidates(df, as_of=sec(16)).collect() == []
+
+
+def test_request_fulfilment_counts_each_request_row_once(spark):
+    from geomatch.operators import reports
+    req_ddl = "person_id string, ts timestamp, lon double, lat double, partition int, offset bigint"
+    day2 = T0 + dt.timedelta(hours=2)  # T0 is 23:00 UTC, so this is the next day
+    # Made-up requests: "p" is re-sent under offset 2, "q" is in another cell, "r" a day later.
+    reqs = spark.createDataFrame([
+        ("p", T0, 2.2945, 48.8584, 0, 1), ("p", T0, 2.2945, 48.8584, 0, 2),
+        ("q", T0, 13.40, 52.52, 0, 3), ("r", day2, 2.2945, 48.8584, 0, 4),
+    ], req_ddl)
+    # Request row (0, 1) drew three taxis; (0, 4) drew one; the others none.
+    matches = spark.createDataFrame([(0, 1), (0, 1), (0, 1), (0, 4)], "person_partition int, person_offset bigint")
+    got = sorted((r["geohash"], str(r["day"]), r["requests"], r["matched"], r["matched_share"])
+                 for r in reports.request_fulfilment_per_cell_day(reqs, matches).collect())
+    assert got == [
+        ("u09t", "2026-05-04", 2, 1, 0.5),
+        ("u09t", "2026-05-05", 1, 1, 1.0),
+        ("u33d", "2026-05-04", 1, 0, 0.0),
+    ]
