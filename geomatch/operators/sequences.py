@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geomatch.functions.geo import haversine_m, utc_day
+from geomatch.functions.geo import DEFAULT_PRECISION, haversine_m, utc_day, with_geohash
 
 HOUR_MS = 3_600_000
 OFFSET_BLOCK = 100_000
@@ -69,6 +69,42 @@ def taxi_distance_daily(positions: DataFrame, bucket_ms: int = HOUR_MS) -> DataF
     )
 
 
+
+# A taxi silent for longer than this between two pings is taken as offline in between.
+DWELL_MAX_GAP_MS = 300_000
+
+
+def taxi_dwell_per_cell_hour(positions: DataFrame, max_gap_ms: int = DWELL_MAX_GAP_MS,
+                             bucket_ms: int = HOUR_MS, precision: int = DEFAULT_PRECISION) -> DataFrame:
+    """Time taxis spend per cell and UTC hour, from consecutive pings.
+
+    Each taxi's pings are ordered by ts, partition, offset. The gap from a
+    ping to the next one, when at most ``max_gap_ms``, is credited to the cell
+    of the earlier ping and split at hour boundaries; longer gaps count as
+    offline. ``taxis`` counts distinct taxis credited in the cell and hour
+    (a zero-length gap between copies of one reading included).
+    """
+    b = positions.withColumn("_bucket", F.floor(F.unix_millis(F.col("ts")) / bucket_ms))
+    p = with_previous(b, ["taxi_id"], ["ts", "partition", "offset"], ["lon", "lat", "ts"], "_bucket")
+    t1, t2 = F.unix_millis(F.col("prev_ts")), F.unix_millis(F.col("ts"))
+    steps = p.where(F.col("prev_ts").isNotNull() & (t2 - t1 <= max_gap_ms)).select(
+        "taxi_id", F.col("prev_lon").alias("lon"), F.col("prev_lat").alias("lat"),
+        t1.alias("_t1"), t2.alias("_t2"),
+    )
+    first = F.floor(F.col("_t1") / HOUR_MS)
+    last = F.floor((F.col("_t2") - 1) / HOUR_MS)
+    hours = with_geohash(steps, precision=precision).withColumn(
+        "_h", F.explode(F.sequence(first, F.when(last > first, last).otherwise(first)))
+    )
+    start = F.col("_h") * HOUR_MS
+    part = (F.when(F.col("_t2") < start + HOUR_MS, F.col("_t2")).otherwise(start + HOUR_MS)
+            - F.when(F.col("_t1") > start, F.col("_t1")).otherwise(start))
+    return hours.groupBy("geohash", F.timestamp_millis(start).alias("hour")).agg(
+        F.count_distinct("taxi_id").alias("taxis"),
+        (F.sum(part) / 1000.0).alias("dwell_s"),
+    )
+
+
 def dedupe_resent_positions(positions: DataFrame) -> DataFrame:
     """One row per reading (taxi_id, ts, lon, lat), with the smallest (partition, offset)."""
     first = F.min(F.struct("partition", "offset")).alias("_first")

@@ -151,3 +151,8 @@ def collapse_repeated_pings_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def taxi_distance_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.taxi_distance_daily(positions(spark, data_dir))
+
+
+def taxi_dwell_per_cell_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi time per cell and hour from consecutive pings, gaps over five minutes left out."""
+    return sequences.taxi_dwell_per_cell_hour(positions(spark, data_dir))

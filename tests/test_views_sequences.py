@@ -130,3 +130,22 @@ def test_request_fulfilment_counts_each_request_row_once(spark):
         ("u09t", "2026-05-05", 1, 1, 1.0),
         ("u33d", "2026-05-04", 1, 0, 0.0),
     ]
+
+
+def test_dwell_splits_at_hours_and_skips_offline_gaps(spark):
+    sec = lambda s: T0 + dt.timedelta(seconds=s)  # T0 is 23:00:00 UTC
+    paris, berlin = (2.2945, 48.8584), (13.40, 52.52)
+    # Made-up pings: taxi "a" sits in Paris across midnight, is re-sent once, goes silent for
+    # ten minutes, then moves to Berlin; taxi "b" pings once.
+    rows = [
+        ("a", sec(3540), *paris, 0, 1),      # 23:59:00
+        ("a", sec(3540), *paris, 0, 2),      # copy of the same reading
+        ("a", sec(3660), *paris, 0, 3),      # 00:01:00, gap of 120 s split 60 + 60
+        ("a", sec(4260), *berlin, 0, 4),     # 00:11:00, gap of 600 s: offline
+        ("a", sec(4290), *berlin, 0, 5),     # 30 s credited to Berlin
+        ("b", sec(100), *paris, 0, 6),
+    ]
+    df = spark.createDataFrame(rows, POS)
+    got = sorted((r["geohash"], r["hour"].strftime("%H"), r["taxis"], r["dwell_s"])
+                 for r in sequences.taxi_dwell_per_cell_hour(df).collect())
+    assert got == [("u09t", "00", 1, 60.0), ("u09t", "23", 1, 60.0), ("u33d", "00", 1, 30.0)]
