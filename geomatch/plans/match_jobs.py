@@ -18,6 +18,7 @@ from geomatch.operators.matching import (
     match_nearby,
 )
 from geomatch.plans.common import archived_matches, matches, positions, requests, stored_feed
+from geomatch.plans.feed_jobs import BadInputError
 from geomatch.session import RunDir
 from geomatch.sources import messages
 
@@ -90,7 +91,7 @@ def match_feeds_batch_job(spark: SparkSession, data_dir: str, fail_on_invalid: b
     if fail_on_invalid:
         bad = spark.read.parquet(run.path("validation")).where(F.col("reason") != "ok").count()
         if bad:
-            raise RuntimeError("invalid messages in the captured feeds")
+            raise BadInputError(f"{bad} invalid messages in the captured feeds")
     path = run.path("ride-matches")
     messages.write_messages(messages.publish_matches(match_nearby(req.valid, pos.valid)), path)
     return spark.read.parquet(path)

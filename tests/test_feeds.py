@@ -128,3 +128,33 @@ def test_ride_posts(spark):
     got = {r["post_id"]: (r["reason"], r["person_id"]) for r in classify_posts(df).collect()}
     assert got[1] == ("ok", U) and got[4][0] == "ok"
     assert [got[i][0] for i in (2, 3, 5, 6, 7)] == ["null_body", "bad_position", "bad_position", "bad_id", "bad_json"]
+
+
+def _feed_folder(spark, folder, bad_position):
+    """Made-up captured feeds in ``folder``: one ping (valid or not), one request, no matches."""
+    pos = ping(U, "[2.29,48.85]") if not bad_position else ping(U, '["2.29",48.85]')
+    req = '{"personId":{"id":"%s"},"position":{"type":"Point","coordinates":[2.29,48.85]}}' % U
+    envelope(spark, [(0, 1, pos)]).write.parquet(f"{folder}/position_feed.parquet")
+    envelope(spark, [(0, 1, req)]).write.parquet(f"{folder}/request_feed.parquet")
+    envelope(spark, []).write.parquet(f"{folder}/match_feed.parquet")
+
+
+def test_runs_fail_on_invalid_messages_when_asked(spark, scratch):
+    import pytest
+
+    from geomatch.plans import feed_jobs, match_jobs
+
+    good, bad = f"{scratch}/good", f"{scratch}/bad"
+    _feed_folder(spark, good, bad_position=False)
+    _feed_folder(spark, bad, bad_position=True)
+    counts = {(r["feed"], r["reason"]): r["messages"]
+              for r in feed_jobs.validation_report(spark, good, fail_on_invalid=True).collect()}
+    assert counts == {("position_feed", "ok"): 1, ("request_feed", "ok"): 1}
+    assert match_jobs.match_feeds_batch_job(spark, good, fail_on_invalid=True).count() == 1
+    with pytest.raises(feed_jobs.BadInputError):
+        feed_jobs.validation_report(spark, bad, fail_on_invalid=True)
+    with pytest.raises(feed_jobs.BadInputError):
+        match_jobs.match_feeds_batch_job(spark, bad, fail_on_invalid=True)
+    # Without the flag the invalid ping is only counted.
+    counts = {(r["feed"], r["reason"]): r["messages"] for r in feed_jobs.validation_report(spark, bad).collect()}
+    assert counts[("position_feed", "bad_position")] == 1
