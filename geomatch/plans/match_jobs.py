@@ -19,7 +19,7 @@ from geomatch.operators.matching import (
 )
 from geomatch.plans.common import archived_matches, matches, positions, requests, stored_feed
 from geomatch.plans.feed_jobs import BadInputError
-from geomatch.session import RunDir
+from geomatch.session import RunDir, checkpoint_root
 from geomatch.sources import messages
 
 # Ceiling of the widening nearest-taxi search, and the radii it tries in turn.
@@ -152,8 +152,12 @@ def nearest_taxi_expanding(unmatched: DataFrame, pings: DataFrame,
 
     Requests answered within a step's radius have their true nearest (every
     ping within that radius was compared); the rest go on to the next step.
-    Each step is one distributed join; only the step count is fixed.
+    Each step is one distributed join; only the step count is fixed. A
+    step's answers are checkpointed (to the session's shared checkpoint
+    folder) before the next step, so they are computed once and the next
+    step's plan does not repeat the earlier joins.
     """
+    checkpoint_root(unmatched.sparkSession)
     people = as_people(unmatched)
     taxis = as_taxis(pings)
     found = None
@@ -170,6 +174,8 @@ def nearest_taxi_expanding(unmatched: DataFrame, pings: DataFrame,
             ["distance_m", "taxi_ts", "taxi_id", "taxi_partition", "taxi_offset"],
             ["person_partition", "person_offset", "person_id", "taxi_id", "taxi_ts", "distance_m"],
         )
+        if radius != steps_m[-1]:
+            best = best.checkpoint()
         found = best if found is None else found.unionByName(best)
         remaining = remaining.join(
             best.select("person_partition", "person_offset"), ["person_partition", "person_offset"], "left_anti"
@@ -181,8 +187,10 @@ def nearest_taxi_expanding(unmatched: DataFrame, pings: DataFrame,
 
 
 def nearest_taxi_expanding_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    req = requests(spark, data_dir)
-    pos = positions(spark, data_dir)
+    """Nearest ping up to 50 km for requests with no match; both feeds decoded once and stored."""
+    run = RunDir(spark, "nearest_taxi_expanding")
+    req = stored_feed(spark, data_dir, "request_feed", run.path("requests")).valid
+    pos = stored_feed(spark, data_dir, "position_feed", run.path("positions")).valid
     unmatched = views.unmatched_requests(req, match_nearby(req, pos))
     return nearest_taxi_expanding(unmatched, pos)
 
