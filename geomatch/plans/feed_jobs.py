@@ -47,6 +47,10 @@ def validation_report(spark: SparkSession, data_dir: str, fail_on_invalid: bool
     for p in parts[1:]:
         out = out.unionByName(p)
     if fail_on_invalid:
+        # Stored first, so the feeds are classified once for both the check and the result.
+        path = RunDir(spark, "feed_validation").path("counts")
+        out.write.mode("overwrite").parquet(path)
+        out = spark.read.schema("feed string, reason string, messages bigint").parquet(path)
         bad = out.where(F.col("reason") != "ok").agg(F.sum("messages")).first()[0]
         if bad:
             raise BadInputError(f"{bad} invalid messages in the captured feeds")
