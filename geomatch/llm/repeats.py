@@ -12,33 +12,15 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomatch.llm.words import windows, word_runs
+from geomatch.llm.words import by_bucket, in_order, texts_of, windows, word_runs
 from geomatch.session import table_path
 
 WINDOW = 35
 
 
-def in_order(slice_: pa.Table) -> pa.Table:
-    """Rows by their texts, so that both passes over a slice see the same order."""
-    return slice_.take(pc.sort_indices(slice_["text"])).combine_chunks()
-
-
-def texts_of(table: pa.Table) -> pa.Array:
-    texts = table["text"].combine_chunks()
-    return texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
-
-
-def by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order that groups hashes by bucket, and where each bucket begins and the last ends."""
-    own = hashes % np.uint64(buckets)
-    order = np.argsort(own.astype(np.uint16 if buckets < 1 << 16 else np.uint32), kind="stable")
-    return order, np.searchsorted(own[order], np.arange(buckets + 1))
-
-
 def count_windows(hashes: list[np.ndarray]) -> list[np.ndarray]:
     """For each array, which of its hashes occur more than once in all of them."""
     together = np.concatenate(hashes)
