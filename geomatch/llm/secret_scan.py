@@ -28,7 +28,7 @@ ENCODINGS = (
     (r"^[A-Z2-7]+=*$", 32, 0.305),
     (r"", 64, 0.645),
 )
-FALSE_DISCOVERIES = 0.05
+FALSE_DISCOVERIES = 0.01
 LENGTH_CLASSES = 8
 BINS_PER_E = 4
 
@@ -81,8 +81,8 @@ def structure(token: Column) -> Column:
     serial = F.when(power > 0, F.abs(joint / power) * F.sqrt(n)).otherwise(10.0)
 
     z = F.greatest(even, kinds, serial, F.lit(0.0))
-    # The normal tail, one half at 0, for the largest of three tests.
-    return F.greatest(F.lit(0.0), 0.717 * z + 0.416 * z * z - F.log(F.lit(1.5)))
+    # The normal tail, one half at 0, times five: one side of the first test and both of the others.
+    return F.greatest(F.lit(0.0), 0.717 * z + 0.416 * z * z - F.log(F.lit(2.5)))
 
 
 def length_class(token: Column) -> Column:
