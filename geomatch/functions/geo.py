@@ -26,7 +26,7 @@ _CONV32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 # Output grid of the service: 4-character geohash cells.
 DEFAULT_PRECISION = 4
 
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def _col(c) -> Column:

@@ -6,7 +6,7 @@ level of a message as raw text first (a string field keeps the raw JSON of a
 nested object) and then parse only the part they need, so that every rule can
 be checked on its own column:
 
-* a value that is not a JSON object sets the corrupt-record column;
+* a value that is not exactly one JSON object gives null;
 * a coordinate written as a JSON string makes the typed array null;
 * ``NaN``/``Infinity`` parse as non-finite doubles and fail the range test.
 """
@@ -19,23 +19,26 @@ from pyspark.sql import functions as F
 from geomatch.functions.geo import UUID_PATTERN
 
 CORRUPT = "_corrupt"
-_CORRUPT_OPTS = {"columnNameOfCorruptRecord": CORRUPT}
 
 
 def raw_object(text: Column, *fields: str) -> Column:
     """Parse a JSON object keeping each named field as raw JSON text.
 
-    The result also carries ``_corrupt``, set when ``text`` is not one JSON
-    object (truncated, an array, a bare string or number). A null or empty
-    input gives a null struct.
+    Null unless ``text`` is exactly one JSON object: not if it is truncated, an
+    array, a bare value, in single quotes, or followed by anything else. The
+    parser stops at the end of a value, so the text is read as the first of two
+    array items; only if nothing follows it, the second is the end mark.
     """
-    ddl = ", ".join([f"`{f}` string" for f in fields] + [f"{CORRUPT} string"])
-    return F.from_json(text, ddl, _CORRUPT_OPTS)
+    ddl = ", ".join([f"`{f}` string" for f in fields] + ["_end boolean"])
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
+    items = F.from_json(wrapped, f"array<struct<{ddl.replace(' string', ': string').replace(' boolean', ': boolean')}>>", {"allowSingleQuotes": "false"})
+    whole = F.filter(F.array(items), lambda x: (F.size(x) == 2) & F.get(x, F.lit(1))["_end"])
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when a ``raw_object`` result came from a well-formed JSON object."""
-    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+    return parsed.isNotNull()
 
 
 def id_text(raw_id_object: Column) -> Column:

@@ -52,9 +52,9 @@ def live_candidates(matches: DataFrame, ttl_ms: int = DEFAULT_TTL_MS, as_of=None
         t_ms = F.unix_millis(t)
         kept = matches.where((person_ms <= t_ms) & (t_ms <= person_ms + ttl_ms) & (match_ms <= t_ms))
     return latest_by(
-        kept.select(*CANDIDATE_COLUMNS, "taxi_partition", "taxi_offset"),
+        kept.select(*CANDIDATE_COLUMNS, "taxi_partition", "taxi_offset", "person_partition", "person_offset"),
         ["person_id", "taxi_id"],
-        ["taxi_ts", "taxi_partition", "taxi_offset"],
+        ["taxi_ts", "taxi_partition", "taxi_offset", "person_partition", "person_offset"],
         CANDIDATE_COLUMNS,
     )
 
@@ -105,6 +105,7 @@ def request_match_summary(requests: DataFrame, matches: DataFrame) -> DataFrame:
 def unmatched_requests(requests: DataFrame, matches: DataFrame) -> DataFrame:
     """Request rows that appear in no match (same partition and offset)."""
     m = matches.select(F.col("person_partition").alias("partition"), F.col("person_offset").alias("offset"))
+    m = m.distinct()  # combined before the shuffle: a request has many matches
     return requests.join(m, ["partition", "offset"], "left_anti").select(*requests.columns)
 
 

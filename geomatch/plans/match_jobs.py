@@ -191,8 +191,9 @@ def nearest_taxi_expanding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = RunDir(spark, "nearest_taxi_expanding")
     req = stored_feed(spark, data_dir, "request_feed", run.path("requests")).valid
     pos = stored_feed(spark, data_dir, "position_feed", run.path("positions")).valid
-    unmatched = views.unmatched_requests(req, match_nearby(req, pos))
-    return nearest_taxi_expanding(unmatched, pos)
+    # Stored, so that the match join runs once and not again for each step.
+    views.unmatched_requests(req, match_nearby(req, pos)).write.parquet(run.path("unmatched"))
+    return nearest_taxi_expanding(spark.read.parquet(run.path("unmatched")), pos)
 
 
 def matches_per_cell_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,26 +78,3 @@ class RunDir:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named table stored as ``<name>.parquet`` in a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
-
-
-# At most this many partitions are made from each scanned partition when spreading.
-SPREAD_FACTOR = 8
-
-
-def spread_input(df):
-    """Spread a scan that yields fewer partitions than the session has cores.
-
-    Parquet splits at row groups, so a small or single-row-group input reads
-    as one or two tasks, and the per-row work after it (JSON decoding, array
-    parsing) would run on one core. Such a scan is round-robin repartitioned
-    to the default parallelism, but to no more than ``SPREAD_FACTOR``
-    partitions per scanned partition, so a tiny table on a large cluster is
-    not cut into thousands of near-empty tasks. A scan of many files already
-    has at least that many partitions and is returned unchanged, so large
-    inputs get no extra shuffle. Only the plan is inspected; no data is read.
-    """
-    have = df.rdd.getNumPartitions()
-    want = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_FACTOR * max(have, 1))
-    if have < want:
-        return df.repartition(want)
-    return df

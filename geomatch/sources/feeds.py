@@ -25,7 +25,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomatch.session import spread_input
 from geomatch.functions.jsonfields import (
     circle_fields,
     id_text,
@@ -71,13 +70,13 @@ MATCHES_DDL = (
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read a captured feed with the fixed envelope schema (no inference)."""
-    return spread_input(spark.read.schema(ENVELOPE_DDL).parquet(path))
+    return spark.read.schema(ENVELOPE_DDL).parquet(path)
 
 
 def _reason(value: Column, top: Column, id_ok: Column, point_ok: Column) -> Column:
     return (
         F.when(value.isNull(), "null_value")
-        .when(~is_json_object(top), "bad_json")
+        .when(~is_json_object(top) | ~F.is_valid_utf8(value), "bad_json")
         .when(~F.coalesce(id_ok, F.lit(False)), "bad_id")
         .when(~F.coalesce(point_ok, F.lit(False)), "bad_position")
         .otherwise("ok")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomatch.functions.jsonfields import CORRUPT, is_uuid
+from geomatch.functions.jsonfields import CORRUPT, is_json_object, is_uuid, raw_object
 
 _POST_DDL = f"id string, lat double, lon double, {CORRUPT} string"
 
@@ -23,10 +23,10 @@ def classify_posts(posts: DataFrame) -> DataFrame:
     tells malformed bodies apart.
     """
     typed = F.from_json(F.col("body"), _POST_DDL, {"columnNameOfCorruptRecord": CORRUPT})
-    raw = F.from_json(F.col("body"), f"id string, {CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT})
+    raw = raw_object(F.col("body"), "id")
     df = posts.withColumn("_t", typed).withColumn("_r", raw)
     lat, lon, pid = F.col("_t.lat"), F.col("_t.lon"), F.col("_r.id")
-    is_object = F.col("_r").isNotNull() & F.col("_r").getField(CORRUPT).isNull()
+    is_object = is_json_object(F.col("_r"))
     reason = (
         F.when(F.col("body").isNull(), "null_body")
         .when(~F.coalesce(is_object, F.lit(False)), "bad_json")

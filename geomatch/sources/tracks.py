@@ -42,12 +42,17 @@ def _lines(body: Column) -> Column:
     return F.transform(kept, lambda s: F.regexp_replace(s, "\r$", ""))
 
 
+def _trimmed(text: Column) -> Column:
+    """Without white space of any kind at either end."""
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")
+
+
 def _parse(line: Column, line_no: Column) -> Column:
     """A struct for one line: line number, ok flag and the parsed fields."""
     fields = F.split(line, ",", -1)
-    f1 = F.trim(F.try_element_at(fields, F.lit(1)))
-    f2 = F.trim(F.try_element_at(fields, F.lit(2)))
-    f3 = F.trim(F.try_element_at(fields, F.lit(3)))
+    f1 = _trimmed(F.try_element_at(fields, F.lit(1)))
+    f2 = _trimmed(F.try_element_at(fields, F.lit(2)))
+    f3 = _trimmed(F.try_element_at(fields, F.lit(3)))
     lon = F.when(f2.rlike(_DECIMAL), f2.cast("double"))
     lat = F.when(f3.rlike(_DECIMAL), f3.cast("double"))
     ok = (

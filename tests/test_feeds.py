@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from geomatch.sources import messages
@@ -158,3 +159,30 @@ def test_runs_fail_on_invalid_messages_when_asked(spark, scratch):
     # Without the flag the invalid ping is only counted.
     counts = {(r["feed"], r["reason"]): r["messages"] for r in feed_jobs.validation_report(spark, bad).collect()}
     assert counts[("position_feed", "bad_position")] == 1
+
+
+@pytest.mark.parametrize("change", [
+    lambda v: v + b" trailing",
+    lambda v: v + v,
+    lambda v: v + b',{"x":1}',
+    lambda v: v + b'] {"x":1}',
+    lambda v: v.replace(b'"', b"'"),
+    lambda v: v[:-1] + b',"note":"\xff"}',
+])
+def test_only_one_whole_json_object_is_accepted(spark, change):
+    # Messages broken on purpose for the test.
+    from geomatch.sources.feeds import ENVELOPE_DDL, classify_positions
+
+    taxi = "6f1c2d3e-4a5b-4c6d-8e7f-90a1b2c3d4e5"
+    good = f'{{"id":{{"id":"{taxi}"}},"position":{{"type":"Point","coordinates":[1.5,2.5]}}}}'.encode()
+    now = dt.datetime(2026, 5, 4)
+    rows = [(None, v, "t", 0, i, now, 0) for i, v in enumerate([good, b" " + good + b"\n", change(good), good.replace(b"e5", b"e5\\n")])]
+    found = {r.offset: r.reason for r in classify_positions(spark.createDataFrame(rows, ENVELOPE_DDL)).collect()}
+    assert found == {0: "ok", 1: "ok", 2: "bad_json", 3: "bad_id"}
+
+
+def test_tabs_around_track_fields_are_trimmed(spark):
+    from geomatch.sources.tracks import load_tracks
+
+    files = spark.createDataFrame([("a", "6f1c2d3e-4a5b-4c6d-8e7f-90a1b2c3d4e5\t,\t1.5 ,2.5\t\n")], "path string, body string")
+    assert [(r.lon, r.lat) for r in load_tracks(files).collect()] == [(1.5, 2.5)]
