@@ -1,14 +1,16 @@
 """Strict reading of the JSON shapes on the wire: ids, GeoJSON points, circles.
 
 Spark's ``from_json`` is lenient: it accepts unknown fields, returns partial
-structs for bad input and quietly coerces types. The helpers below read each
-level of a message as raw text first (a string field keeps the raw JSON of a
-nested object) and then parse only the part they need, so that every rule can
-be checked on its own column:
+structs for bad input and quietly coerces types. The helpers below read a
+message as raw text first (a string field keeps the raw JSON of a nested object)
+and then parse only the part they need, so that every rule can be checked on its
+own column:
 
 * a value that is not exactly one JSON object gives null;
+* an id or point that is a JSON string instead of an object gives null;
 * a coordinate written as a JSON string makes the typed array null;
-* ``NaN``/``Infinity`` parse as non-finite doubles and fail the range test.
+* ``NaN``/``Infinity`` are no JSON, so they spoil a message, except as coordinates:
+  there they parse as non-finite doubles and fail the range test.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ from geomatch.functions.geo import UUID_PATTERN
 
 CORRUPT = "_corrupt"
 
+NON_FINITE = r"NaN|[-+]?INF|[-+]?Infinity"
+NON_FINITE_COORDINATE = rf'("coordinates"\s*:\s*\[[^\[\]{{}}"]*?)(?:{NON_FINITE})'
+
 
 def raw_object(text: Column, *fields: str) -> Column:
     """Parse a JSON object keeping each named field as raw JSON text.
@@ -30,8 +35,9 @@ def raw_object(text: Column, *fields: str) -> Column:
     array items; only if nothing follows it, the second is the end mark.
     """
     ddl = ", ".join([f"`{f}` string" for f in fields] + ["_end boolean"])
+    schema = f"array<struct<{ddl.replace(' string', ': string').replace(' boolean', ': boolean')}>>"
     wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
-    items = F.from_json(wrapped, f"array<struct<{ddl.replace(' string', ': string').replace(' boolean', ': boolean')}>>", {"allowSingleQuotes": "false"})
+    items = F.from_json(wrapped, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     whole = F.filter(F.array(items), lambda x: (F.size(x) == 2) & F.get(x, F.lit(1))["_end"])
     return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
@@ -41,9 +47,12 @@ def is_json_object(parsed: Column) -> Column:
     return parsed.isNotNull()
 
 
-def id_text(raw_id_object: Column) -> Column:
-    """The ``id`` text of raw JSON ``{"id":"<uuid>"}``."""
-    return F.from_json(raw_id_object, "id string")["id"]
+def finite_coordinates(text: Column) -> Column:
+    """``text`` with non-finite coordinates as null, so that it is JSON if nothing else is wrong."""
+    point = text
+    for _ in range(2):
+        point = F.regexp_replace(point, NON_FINITE_COORDINATE, "$1null")
+    return F.when(text.rlike(NON_FINITE), point).otherwise(text)
 
 
 def uuid_text(text: Column) -> Column:
@@ -51,15 +60,6 @@ def uuid_text(text: Column) -> Column:
     return F.when(text.rlike(UUID_PATTERN), F.lower(text))
 
 
-def uuid_of(raw_id_object: Column) -> Column:
-    """Lower-case UUID from raw text ``{"id":"<uuid>"}``; null unless it is one.
-
-    Parses the text twice; on wide plans store ``id_text`` as a column first
-    and apply ``uuid_text`` to it.
-    """
-    return uuid_text(id_text(raw_id_object))
-
-
 def is_uuid(text: Column) -> Column:
     return F.coalesce(text.rlike(UUID_PATTERN), F.lit(False))
 
@@ -92,15 +92,6 @@ def point_fields(parsed: Column) -> Column:
     return F.struct(lon.alias("lon"), lat.alias("lat"), F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
-def point_of(raw_point: Column) -> Column:
-    """Decode raw GeoJSON point text to ``struct<lon, lat, ok>`` (see ``point_fields``).
-
-    The parse is repeated for every field the checks read; on wide plans
-    store ``parse_point`` as a column first and apply ``point_fields`` to it.
-    """
-    return point_fields(parse_point(raw_point))
-
-
 def parse_circle(raw_circle: Column) -> Column:
     """Raw wire circle text parsed as ``struct<radius, properties<radius_units>>``."""
     return F.from_json(raw_circle, "radius double, properties struct<radius_units: string>")

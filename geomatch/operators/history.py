@@ -8,10 +8,13 @@ kept. Lookups take a table of probes and answer all of them in one join:
 * ``lookup_radius``: the same, restricted to a distance from a centre;
 * ``lookup_radius_all_keys``: a distance-and-time search under any key.
 
-Each probe is copied to the hour buckets its range meets and joined on
-(key, day, hour): the time bucket splits a hot key, and equality on the
-partition columns lets Spark prune history partitions when the probe side
-is small. Distance searches add a bounding-box test before the haversine.
+A probe is copied to the time buckets its range meets (and, without a key, to
+the grid cells its circle meets) and joined on them, which splits a hot key. The
+buckets and cells grow with the probe's range and radius, so a probe of ten
+years or a whole continent still makes a few copies. The ranges of all probes
+together limit which days of the history are read, and equality on ``key``
+lets Spark skip the partitions of other keys when the probe side is small.
+Distance searches add a bounding-box test before the haversine.
 """
 
 from __future__ import annotations
@@ -33,11 +36,27 @@ HOUR_MS = 3_600_000
 HISTORY_COLUMNS = ["key", "ts_ms", "value", "lon", "lat"]
 
 
+# Each level of time buckets or grid cells is this many times as wide as the one below; above the last, one holds all.
+GROWTH = 8
+TIME_LEVELS = 7
+CELL_LEVELS = 4
+# Epoch milliseconds of the first and last day that a date can hold as four digits.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def with_day(history: DataFrame) -> DataFrame:
     """Add the UTC date of ``ts_ms`` as ``day``."""
     return history.withColumn("day", utc_day_of_ms(F.col("ts_ms")))
 
 
+def to_store(history: DataFrame) -> DataFrame:
+    """Rows as the history table stores them.
+
+    An empty and a null key share a partition, so ``null_key`` tells them apart.
+    """
+    return with_day(history.select(*HISTORY_COLUMNS)).withColumn("null_key", F.col("key").isNull())
+
+
 def append_history(history: DataFrame, path: str) -> None:
     """Append rows to the history table at ``path``, partitioned by day and key.
 
@@ -46,31 +65,83 @@ def append_history(history: DataFrame, path: str) -> None:
     and rows are sorted by time inside each file so row groups prune on
     ``ts_ms``.
     """
-    rows = with_day(history.select(*HISTORY_COLUMNS))
-    (rows.hint("rebalance", "day", "key")
+    (to_store(history).hint("rebalance", "day", "key")
      .sortWithinPartitions("day", "key", "ts_ms")
      .write.mode("append").partitionBy("day", "key").parquet(path))
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The history table with its partition columns."""
-    return spark.read.schema(f"{HISTORY_DDL}, day date").parquet(path)
+    """The history table with its day, and ``key_partition``, by which lookups skip other keys' partitions."""
+    stored = spark.read.schema(f"{HISTORY_DDL}, null_key boolean, day date").parquet(path)
+    part = F.coalesce("key", F.lit(""))
+    return stored.select(F.when(~F.col("null_key"), part).alias("key"), *HISTORY_COLUMNS[1:], "day", part.alias("key_partition"))
 
 
-def _hour_buckets(probes: DataFrame, hour_ms: int) -> DataFrame:
-    """Copy each probe to every hour bucket (and its day) its closed range meets."""
-    lo = F.floor(F.col("t_from_ms") / hour_ms)
-    hi = F.floor(F.col("t_to_ms") / hour_ms)
-    return (
-        probes.where(F.col("t_from_ms") <= F.col("t_to_ms"))
-        .withColumn("_hour", F.explode(F.sequence(lo, hi)))
-        .withColumn("_pday", utc_day_of_ms(F.col("_hour") * hour_ms))
-    )
+def _time_level(hour_ms: int) -> Column:
+    """The lowest level at which a probe's range meets at most ``GROWTH + 1`` buckets."""
+    span = F.col("t_to_ms").cast("double") - F.col("t_from_ms").cast("double")
+    level = F.lit(TIME_LEVELS)
+    for n in reversed(range(TIME_LEVELS)):
+        level = F.when(span <= hour_ms * GROWTH ** (n + 1), n).otherwise(level)
+    return level
+
 
+def _bucket(ts_ms: Column, level: Column | int, hour_ms: int) -> Column:
+    level = F.lit(level) if isinstance(level, int) else level
+    return F.when(level == TIME_LEVELS, F.lit(0)).otherwise(F.floor(ts_ms / (hour_ms * F.pow(F.lit(GROWTH), level)))).cast("long")
+
+
+def _grids(cell_m: float) -> list[BandGrid]:
+    return [BandGrid(cell_m * GROWTH**n) for n in range(CELL_LEVELS)]
+
+
+def _cell_level(radius_m: Column, cell_m: float) -> Column:
+    """The lowest level whose cells are as wide as the radius."""
+    level = F.lit(CELL_LEVELS)
+    for n in reversed(range(CELL_LEVELS)):
+        level = F.when(radius_m <= cell_m * GROWTH**n, n).otherwise(level)
+    return level
+
+
+def _keyed(history: DataFrame, probes: DataFrame, hour_ms: int, cell_m: float | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the join column ``_place``/``_hplace``: level, time bucket and, with ``cell_m``, grid cell.
+
+    History rows get a place on each level that a probe uses. These levels and
+    the outer bounds of all ranges are one small row, read first.
+    """
+    p = probes.where(F.col("t_from_ms") <= F.col("t_to_ms")).withColumn("_t", _time_level(hour_ms))
+    p = p.withColumn("_c", _cell_level(F.col("_prad"), cell_m) if cell_m else F.lit(0))
+    used = p.agg(F.min("t_from_ms").alias("lo"), F.max("t_to_ms").alias("hi"), F.collect_set(F.struct("_t", "_c")).alias("levels")).first()
 
-def _history_keyed(history: DataFrame, hour_ms: int) -> DataFrame:
-    h = history if "day" in history.columns else with_day(history)
-    return h.withColumn("_hhour", F.floor(F.col("ts_ms") / hour_ms))
+    grids = _grids(cell_m) if cell_m else []
+    cells = F.array(F.lit(0).cast("long"))
+    for n, grid in enumerate(grids):
+        cells = F.when(F.col("_c") == n, grid.cover(F.col("_plon"), F.col("_plat"), F.col("_prad"))).otherwise(cells)
+    buckets = F.sequence(*(_bucket(F.col(t), F.col("_t"), hour_ms) for t in ("t_from_ms", "t_to_ms")))
+    p = p.withColumn("_b", F.explode(buckets)).withColumn("_g", F.explode(cells))
+    p = p.withColumn("_place", F.struct("_t", "_c", "_b", "_g")).drop("_t", "_c", "_b", "_g")
+
+    def place(t: int, c: int) -> Column:
+        cell = grids[c].cell(F.col("lon"), F.col("lat")) if c < len(grids) else F.lit(0)
+        return F.struct(F.lit(t).alias("_t"), F.lit(c).alias("_c"), _bucket(F.col("ts_ms"), t, hour_ms).alias("_b"), cell.cast("long").alias("_g"))
+
+    if not used.levels:
+        return history.where(F.lit(False)).withColumn("_hplace", place(0, 0)), p
+    h = history.where(F.col("ts_ms").between(used.lo, used.hi))
+    if "day" in h.columns:
+        lo, hi = (utc_day_of_ms(F.lit(min(max(t, FIRST_MS), LAST_MS))) for t in (used.lo, used.hi))
+        h = h.where(F.col("day").between(lo, hi))
+    return h.withColumn("_hplace", F.explode(F.array(*(place(t, c) for t, c in sorted(used.levels))))), p
+
+
+def _same_key(history: DataFrame) -> list[Column]:
+    own = [F.col("_pkey") == F.col("key")]
+    return [*own, F.col("_pkey") == F.col("key_partition")] if "key_partition" in history.columns else own
+
+
+def _dealt(probes: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle the copies by the join columns: their true size then decides whether they are broadcast."""
+    return probes.repartition(*keys)
 
 
 def _in_range() -> Column:
@@ -83,20 +154,10 @@ def lookup_time_range(history: DataFrame, probes: DataFrame, hour_ms: int = HOUR
     Probes with a null key or an empty range give no rows; a row stored twice
     is returned twice.
     """
-    p = _hour_buckets(
-        probes.where(F.col("key").isNotNull()).select(
-            "probe_id", F.col("key").alias("_pkey"), "t_from_ms", "t_to_ms"
-        ),
-        hour_ms,
-    )
-    h = _history_keyed(history, hour_ms)
-    cond = [
-        F.col("_pkey") == F.col("key"),
-        F.col("_pday") == F.col("day"),
-        F.col("_hour") == F.col("_hhour"),
-        _in_range(),
-    ]
-    return p.join(h, cond, "inner").select("probe_id", *HISTORY_COLUMNS)
+    p = probes.where(F.col("key").isNotNull()).select("probe_id", F.col("key").alias("_pkey"), "t_from_ms", "t_to_ms")
+    h, p = _keyed(history, p, hour_ms)
+    cond = [*_same_key(h), F.col("_place") == F.col("_hplace"), _in_range()]
+    return _dealt(p, "_pkey", "_place").join(h, cond, "inner").select("probe_id", *HISTORY_COLUMNS)
 
 
 def _box(lon: Column, lat: Column, plon: Column, plat: Column, radius: Column) -> Column:
@@ -114,24 +175,20 @@ def lookup_radius(history: DataFrame, probes: DataFrame, hour_ms: int = HOUR_MS)
     Rows without a point are skipped; near rows under other keys are not
     returned. Adds ``distance_m``.
     """
-    p = _hour_buckets(
-        probes.where(F.col("key").isNotNull() & F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(
-            "probe_id", F.col("key").alias("_pkey"), "t_from_ms", "t_to_ms",
-            F.col("lon").alias("_plon"), F.col("lat").alias("_plat"), F.col("radius_m").alias("_prad"),
-        ),
-        hour_ms,
+    p = probes.where(F.col("key").isNotNull() & F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(
+        "probe_id", F.col("key").alias("_pkey"), "t_from_ms", "t_to_ms",
+        F.col("lon").alias("_plon"), F.col("lat").alias("_plat"), F.col("radius_m").alias("_prad"),
     )
-    h = _history_keyed(history.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()), hour_ms)
+    h, p = _keyed(history.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()), p, hour_ms)
     dist = haversine_m(F.col("_plon"), F.col("_plat"), F.col("lon"), F.col("lat"))
     cond = [
-        F.col("_pkey") == F.col("key"),
-        F.col("_pday") == F.col("day"),
-        F.col("_hour") == F.col("_hhour"),
+        *_same_key(h),
+        F.col("_place") == F.col("_hplace"),
         _in_range(),
         _box(F.col("lon"), F.col("lat"), F.col("_plon"), F.col("_plat"), F.col("_prad")),
         dist <= F.col("_prad"),
     ]
-    return p.join(h, cond, "inner").select("probe_id", *HISTORY_COLUMNS, dist.alias("distance_m"))
+    return _dealt(p, "_pkey", "_place").join(h, cond, "inner").select("probe_id", *HISTORY_COLUMNS, dist.alias("distance_m"))
 
 
 def lookup_radius_all_keys(history: DataFrame, probes: DataFrame, hour_ms: int = HOUR_MS,
@@ -139,28 +196,16 @@ def lookup_radius_all_keys(history: DataFrame, probes: DataFrame, hour_ms: int =
     """Distance-and-time search of the whole history, whatever the stored key.
 
     History points are keyed by the banded grid; each probe is copied to the
-    grid cells meeting its circle's bounding box and to its hour buckets.
+    grid cells meeting its circle's bounding box and to its time buckets.
     """
-    grid = BandGrid(cell_m)
-    p = probes.where(F.col("lon").isNotNull() & F.col("lat").isNotNull() & F.col("radius_m").isNotNull())
-    p = p.select(
+    p = probes.where(F.col("lon").isNotNull() & F.col("lat").isNotNull() & F.col("radius_m").isNotNull()).select(
         "probe_id", "t_from_ms", "t_to_ms",
         F.col("lon").alias("_plon"), F.col("lat").alias("_plat"), F.col("radius_m").alias("_prad"),
     )
-    p = _hour_buckets(p, hour_ms).withColumn(
-        "_pcell", F.explode(grid.cover(F.col("_plon"), F.col("_plat"), F.col("_prad")))
-    )
-    h = _history_keyed(history.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()), hour_ms)
-    h = h.withColumn("_hcell", grid.cell(F.col("lon"), F.col("lat")))
+    h, p = _keyed(history.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()), p, hour_ms, cell_m)
     dist = haversine_m(F.col("_plon"), F.col("_plat"), F.col("lon"), F.col("lat"))
-    cond = [
-        F.col("_pcell") == F.col("_hcell"),
-        F.col("_pday") == F.col("day"),
-        F.col("_hour") == F.col("_hhour"),
-        _in_range(),
-        dist <= F.col("_prad"),
-    ]
-    return p.join(h, cond, "inner").select("probe_id", *HISTORY_COLUMNS, dist.alias("distance_m"))
+    cond = [F.col("_place") == F.col("_hplace"), _in_range(), dist <= F.col("_prad")]
+    return _dealt(p, "_place").join(h, cond, "inner").select("probe_id", *HISTORY_COLUMNS, dist.alias("distance_m"))
 
 
 def probe_hit_counts(history: DataFrame, probes: DataFrame, hour_ms: int = HOUR_MS) -> DataFrame:

@@ -18,6 +18,38 @@ class BadInputError(RuntimeError):
     """Raised when a run is asked to fail on invalid messages and finds some."""
 
 
+class InvalidMessageError(BadInputError):
+    """The first invalid message of a feed that has to be valid throughout."""
+
+    def __init__(self, feed_name: str, partition: int, offset: int, ts, reason: str):
+        super().__init__(f"{feed_name}: invalid message at partition {partition}, offset {offset}: {reason}")
+        self.partition, self.offset, self.ts, self.reason = partition, offset, ts, reason
+
+
+def publish_valid_positions(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Decode the position feed into ``path`` if all its messages are valid.
+
+    Otherwise nothing is written there, and the invalid message with the
+    smallest partition and offset is raised as ``InvalidMessageError``.
+    """
+    run = RunDir(spark, "strict_ingest_positions")
+    decoded = stored_feed(spark, data_dir, "position_feed", run.path("decoded"))
+    bad = decoded.rejects.agg(F.min(F.struct("partition", "offset", "timestamp", "reason")).alias("first")).first().first
+    if bad:
+        raise InvalidMessageError("position_feed", *bad)
+    decoded.valid.write.parquet(path)
+
+
+def strict_ingest_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the positions if all messages are valid; return the message that prevented it, if any."""
+    failed = []
+    try:
+        publish_valid_positions(spark, data_dir, RunDir(spark, "strict_ingest_positions").path("positions"))
+    except InvalidMessageError as e:
+        failed = [(e.partition, e.offset, e.ts, e.reason)]
+    return spark.createDataFrame(failed, "partition int, offset bigint, ts timestamp, reason string")
+
+
 def ingest_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the position feed; write typed pings and the quarantine; return the pings."""
     run = RunDir(spark, "ingest_positions")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from geomatch.functions.jsonfields import (
     circle_fields,
-    id_text,
+    finite_coordinates,
     is_json_object,
     parse_circle,
     parse_point,
@@ -92,19 +92,30 @@ def _settled(df: DataFrame, *cols) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*cols))))
 
 
+ENTITY = "struct<id: string>"
+POINT = "struct<type: string>"
+
+
 def _parsed(e: DataFrame, ids: dict, points: dict) -> DataFrame:
-    """Add decoded id and point columns, each JSON fragment parsed exactly once.
+    """Add decoded id and point columns.
 
-    Every parse is stored as a column of its own before the checks read it,
-    so the optimizer keeps one evaluation per row instead of inlining the
-    parse into each field access.
+    ``ids`` has the text of each id, ``points`` the object that a point should be
+    and its raw text. Every parse is stored as a column of its own before the
+    checks read it, so the optimizer keeps one evaluation per row instead of
+    inlining the parse into each field access.
     """
-    e = e.withColumns({f"{n}_text": id_text(raw) for n, raw in ids.items()})
-    e = e.withColumns({f"{n}_json": parse_point(raw) for n, raw in points.items()})
-    e = e.withColumns({n: uuid_text(F.col(f"{n}_text")) for n in ids})
+    e = e.withColumns({f"{n}_json": parse_point(F.when(F.col(obj).isNotNull(), F.col(raw))) for n, (obj, raw) in points.items()})
+    e = e.withColumns({n: uuid_text(F.col(text)) for n, text in ids.items()})
     return e.withColumns({n: point_fields(F.col(f"{n}_json")) for n in points})
 
 
+def _opened(env: DataFrame, shape: str, *fields: str) -> DataFrame:
+    """Messages with their fields as raw text (``_top``) and as objects of the given shape (``_shape``)."""
+    e = _envelope(env)
+    top = raw_object(finite_coordinates(F.col("raw_value")), *fields)
+    return e.withColumn("_top", top).withColumn("_shape", F.from_json("raw_value", shape))
+
+
 def _envelope(env: DataFrame) -> DataFrame:
     return env.select(
         "partition",
@@ -117,10 +128,8 @@ def _envelope(env: DataFrame) -> DataFrame:
 
 def classify_positions(env: DataFrame) -> DataFrame:
     """Every position message with its reason and decoded ping columns."""
-    e = _envelope(env)
-    top = raw_object(F.col("raw_value"), "id", "position")
-    e = e.withColumn("_top", top)
-    e = _parsed(e, {"_id": F.col("_top.id")}, {"_pt": F.col("_top.position")})
+    e = _opened(env, f"id {ENTITY}, position {POINT}", "position")
+    e = _parsed(e, {"_id": "_shape.id.id"}, {"_pt": ("_shape.position", "_top.position")})
     return _settled(
         e,
         "partition",
@@ -138,9 +147,8 @@ def classify_positions(env: DataFrame) -> DataFrame:
 
 def classify_requests(env: DataFrame) -> DataFrame:
     """Every request message with its reason and decoded request columns."""
-    e = _envelope(env)
-    e = e.withColumn("_top", raw_object(F.col("raw_value"), "personId", "position"))
-    e = _parsed(e, {"_id": F.col("_top.personId")}, {"_pt": F.col("_top.position")})
+    e = _opened(env, f"personId {ENTITY}, position {POINT}", "position")
+    e = _parsed(e, {"_id": "_shape.personId.id"}, {"_pt": ("_shape.position", "_top.position")})
     return _settled(
         e,
         "partition",
@@ -162,14 +170,14 @@ def classify_matches(env: DataFrame) -> DataFrame:
     The buffer radius travels in km; it is returned in metres, or null when
     the circle has no numeric radius in km (the row stays valid).
     """
-    e = _envelope(env)
-    e = e.withColumn("_top", raw_object(F.col("raw_value"), "bufferedPerson", "taxi"))
-    e = e.withColumn("_bp", raw_object(F.col("_top.bufferedPerson"), "personId", "position", "buffer"))
-    e = e.withColumn("_tx", raw_object(F.col("_top.taxi"), "id", "position"))
+    shape = f"bufferedPerson struct<personId: {ENTITY}, position: {POINT}>, taxi struct<id: {ENTITY}, position: {POINT}>"
+    e = _opened(env, shape, "bufferedPerson", "taxi")
+    e = e.withColumn("_bp", raw_object(F.col("_top.bufferedPerson"), "position", "buffer"))
+    e = e.withColumn("_tx", raw_object(F.col("_top.taxi"), "position"))
     e = _parsed(
         e,
-        {"_pid": F.col("_bp.personId"), "_tid": F.col("_tx.id")},
-        {"_ppt": F.col("_bp.position"), "_tpt": F.col("_tx.position")},
+        {"_pid": "_shape.bufferedPerson.personId.id", "_tid": "_shape.taxi.id.id"},
+        {"_ppt": ("_shape.bufferedPerson.position", "_bp.position"), "_tpt": ("_shape.taxi.position", "_tx.position")},
     )
     e = e.withColumn("_circle", parse_circle(F.col("_bp.buffer")))
     ids_ok = F.col("_pid").isNotNull() & F.col("_tid").isNotNull()
@@ -229,12 +237,12 @@ def ingest_matches(env: DataFrame) -> DataFrame:
     return decode(env, "match_feed")
 
 
-def rejects(classified: DataFrame, feed: str) -> DataFrame:
-    """Quarantine rows: every invalid message once, with reason and raw text."""
+def rejects(classified: DataFrame, feed: str, once: bool = True) -> DataFrame:
+    """Quarantine rows: every invalid message (``once``, or as often as captured), with reason and raw text."""
     bad = classified.where(F.col("reason") != "ok").select(
         F.lit(feed).alias("feed"), "partition", "offset", "reason", "raw_key", "raw_value", "timestamp"
     )
-    return one_per_offset(bad)
+    return one_per_offset(bad) if once else bad
 
 
 def validation_counts(classified: DataFrame, feed: str) -> DataFrame:

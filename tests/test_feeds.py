@@ -168,6 +168,7 @@ def test_runs_fail_on_invalid_messages_when_asked(spark, scratch):
     lambda v: v + b'] {"x":1}',
     lambda v: v.replace(b'"', b"'"),
     lambda v: v[:-1] + b',"note":"\xff"}',
+    lambda v: v[:-1] + b',"note":NaN}',
 ])
 def test_only_one_whole_json_object_is_accepted(spark, change):
     # Messages broken on purpose for the test.
@@ -186,3 +187,35 @@ def test_tabs_around_track_fields_are_trimmed(spark):
 
     files = spark.createDataFrame([("a", "6f1c2d3e-4a5b-4c6d-8e7f-90a1b2c3d4e5\t,\t1.5 ,2.5\t\n")], "path string, body string")
     assert [(r.lon, r.lat) for r in load_tracks(files).collect()] == [(1.5, 2.5)]
+
+
+def test_ids_and_points_have_to_be_objects(spark):
+    # Messages broken on purpose for the test: objects written as strings that hold JSON.
+    entity, point = '{"id":"%s"}' % U, '{"type":"Point","coordinates":[2.5,48.8]}'
+    quoted = lambda text: '"' + text.replace('"', '\\"') + '"'
+    cases = [(entity, point), (quoted(entity), point), (entity, quoted(point)), (entity, point.replace("2.5", "NaN"))]
+    values = [(0, i, '{"id":%s,"position":%s}' % case) for i, case in enumerate(cases)]
+    got = {r["offset"]: r["reason"] for r in classify_positions(envelope(spark, values)).collect()}
+    assert got == {0: "ok", 1: "bad_id", 2: "bad_position", 3: "bad_position"}
+
+    both = '{"personId":%s,"position":%s}' % (entity, point)
+    taxi = '{"id":%s,"position":%s}' % (entity, point)
+    pairs = [(both, taxi), (quoted(both), taxi), (both, '{"id":%s,"position":%s}' % (entity, quoted(point)))]
+    values = [(0, i, '{"bufferedPerson":%s,"taxi":%s}' % pair) for i, pair in enumerate(pairs)]
+    got = {r["offset"]: r["reason"] for r in classify_matches(envelope(spark, values)).collect()}
+    assert got == {0: "ok", 1: "bad_id", 2: "bad_position"}
+
+
+def test_strict_ingest_names_the_first_invalid_message_and_publishes_nothing(spark, scratch):
+    from geomatch.plans import feed_jobs
+
+    good, bad = ping(U, "[2.5,48.8]"), ping(U, "[2.5]")
+    envelope(spark, [(1, 3, None), (0, 9, bad), (0, 7, good), (0, 11, "[]")]).write.parquet(f"{scratch}/bad/position_feed.parquet")
+    envelope(spark, [(0, 7, good), (0, 8, good)]).write.parquet(f"{scratch}/good/position_feed.parquet")
+    with pytest.raises(feed_jobs.InvalidMessageError, match="partition 0, offset 9: bad_position"):
+        feed_jobs.publish_valid_positions(spark, f"{scratch}/bad", f"{scratch}/out")
+    feed_jobs.publish_valid_positions(spark, f"{scratch}/good", f"{scratch}/out")  # fails if anything were there
+    assert spark.read.parquet(f"{scratch}/out").count() == 2
+    report = feed_jobs.strict_ingest_positions_job(spark, f"{scratch}/bad").collect()
+    assert [(r.partition, r.offset, r.reason) for r in report] == [(0, 9, "bad_position")]
+    assert feed_jobs.strict_ingest_positions_job(spark, f"{scratch}/good").count() == 0

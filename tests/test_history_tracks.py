@@ -55,6 +55,50 @@ def test_all_keys_lookup_equals_brute_force(spark):
     assert got == want
 
 
+PROBES_DDL = "probe_id long, key string, t_from_ms long, t_to_ms long, lon double, lat double, radius_m double"
+YEAR = 365 * 86_400_000
+
+
+def test_wide_probes_stay_exact_and_make_few_copies(spark):
+    from tests.test_joins import hav
+
+    rnd = random.Random(6)
+    rows = [(rnd.choice("ab"), rnd.randrange(12 * YEAR), str(i), rnd.uniform(-180, 180), rnd.uniform(-90, 90)) for i in range(400)]
+    last = 2**63 - 1
+    probes = [(0, "a", YEAR, 11 * YEAR, 10.0, 50.0, 5e6), (1, "b", -last, last, 179.0, -80.0, 3e6), (2, "a", 0, 3_600_000, 0.0, 0.0, 100.0),
+              (3, "b", 5 * YEAR, 6 * YEAR, 0.0, 0.0, 3e7), (4, "a", 0, 12 * YEAR, -20.0, 89.0, 2e6)]
+    hist, asked = spark.createDataFrame(rows, history.HISTORY_DDL), spark.createDataFrame(probes, PROBES_DDL)
+
+    def want(same_key, near):
+        return sorted((p[0], r[2]) for p in probes for r in rows if p[2] <= r[1] <= p[3]
+                      and (not same_key or p[1] == r[0]) and (not near or hav(p[4], p[5], r[3], r[4]) <= p[6]))
+
+    def got(found):
+        return sorted((r.probe_id, r.value) for r in found.collect())
+
+    assert got(history.lookup_time_range(hist, asked)) == want(True, False)
+    assert got(history.lookup_radius(hist, asked)) == want(True, True)
+    assert got(history.lookup_radius_all_keys(hist, asked)) == want(False, True)
+    placed = asked.withColumnsRenamed({"lon": "_plon", "lat": "_plat", "radius_m": "_prad"})
+    copies = history._keyed(hist, placed, history.HOUR_MS, 5_000.0)[1].groupBy("probe_id").count().collect()
+    assert max(r["count"] for r in copies) <= 200
+
+
+def test_stored_history_keeps_empty_keys_and_is_pruned(spark, scratch):
+    rows = [("", TS, "empty", 1.0, 2.0), (None, TS, "null", 1.0, 2.0), ("k", TS, "k", 1.0, 2.0), ("k", TS + YEAR, "later", 1.0, 2.0)]
+    path = f"{scratch}/history"
+    for _ in range(2):
+        history.append_history(spark.createDataFrame(rows, history.HISTORY_DDL), path)
+    stored = history.read_history(spark, path)
+    assert sorted(map(repr, stored.select(*history.HISTORY_COLUMNS).collect())) == sorted(map(repr, spark.createDataFrame(rows * 2, history.HISTORY_DDL).collect()))
+    asked = spark.createDataFrame([(1, "", TS, TS, None, None, None), (2, "k", TS, TS, None, None, None)], PROBES_DDL)
+    found = history.lookup_time_range(stored, asked)
+    assert sorted((r.probe_id, r.key, r.value) for r in found.collect()) == [(1, "", "empty")] * 2 + [(2, "k", "k")] * 2
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    filters = next(line for line in plan.splitlines() if "PartitionFilters: [" in line).split("PartitionFilters: [")[1]
+    assert "day" in filters and "dynamicpruning" in filters
+
+
 def test_tracks(spark):
     # Made-up track files for the test, with the dirt real recordings carry.
     u = "20dbebf0-4f47-4586-855f-e7dd5c1f5b5e"
