@@ -52,7 +52,8 @@ def finite_coordinates(text: Column) -> Column:
     point = text
     for _ in range(2):
         point = F.regexp_replace(point, NON_FINITE_COORDINATE, "$1null")
-    return F.when(text.rlike(NON_FINITE), point).otherwise(text)
+    suspect = text.contains("NaN") | text.contains("INF") | text.contains("Infinity")
+    return F.when(suspect, point).otherwise(text)
 
 
 def uuid_text(text: Column) -> Column:

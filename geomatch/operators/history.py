@@ -36,10 +36,11 @@ HOUR_MS = 3_600_000
 HISTORY_COLUMNS = ["key", "ts_ms", "value", "lon", "lat"]
 
 
-# Each level of time buckets or grid cells is this many times as wide as the one below; above the last, one holds all.
+# Each level of time buckets or grid cells is so many times as wide as the one below; above the last, one holds all.
 GROWTH = 8
 TIME_LEVELS = 7
-CELL_LEVELS = 4
+CELL_GROWTH = 4
+CELL_LEVELS = 5
 # Epoch milliseconds of the first and last day that a date can hold as four digits.
 FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
@@ -86,20 +87,15 @@ def _time_level(hour_ms: int) -> Column:
     return level
 
 
-def _bucket(ts_ms: Column, level: Column | int, hour_ms: int) -> Column:
-    level = F.lit(level) if isinstance(level, int) else level
+def _bucket(ts_ms: Column, level: Column, hour_ms: int) -> Column:
     return F.when(level == TIME_LEVELS, F.lit(0)).otherwise(F.floor(ts_ms / (hour_ms * F.pow(F.lit(GROWTH), level)))).cast("long")
 
 
-def _grids(cell_m: float) -> list[BandGrid]:
-    return [BandGrid(cell_m * GROWTH**n) for n in range(CELL_LEVELS)]
-
-
 def _cell_level(radius_m: Column, cell_m: float) -> Column:
-    """The lowest level whose cells are as wide as the radius."""
+    """The lowest level whose cells are at least half as wide as the radius."""
     level = F.lit(CELL_LEVELS)
     for n in reversed(range(CELL_LEVELS)):
-        level = F.when(radius_m <= cell_m * GROWTH**n, n).otherwise(level)
+        level = F.when(radius_m <= 2 * cell_m * CELL_GROWTH**n, n).otherwise(level)
     return level
 
 
@@ -113,25 +109,29 @@ def _keyed(history: DataFrame, probes: DataFrame, hour_ms: int, cell_m: float |
     p = p.withColumn("_c", _cell_level(F.col("_prad"), cell_m) if cell_m else F.lit(0))
     used = p.agg(F.min("t_from_ms").alias("lo"), F.max("t_to_ms").alias("hi"), F.collect_set(F.struct("_t", "_c")).alias("levels")).first()
 
-    grids = _grids(cell_m) if cell_m else []
-    cells = F.array(F.lit(0).cast("long"))
-    for n, grid in enumerate(grids):
-        cells = F.when(F.col("_c") == n, grid.cover(F.col("_plon"), F.col("_plat"), F.col("_prad"))).otherwise(cells)
-    buckets = F.sequence(*(_bucket(F.col(t), F.col("_t"), hour_ms) for t in ("t_from_ms", "t_to_ms")))
-    p = p.withColumn("_b", F.explode(buckets)).withColumn("_g", F.explode(cells))
-    p = p.withColumn("_place", F.struct("_t", "_c", "_b", "_g")).drop("_t", "_c", "_b", "_g")
+    def on_grid(at: Column, everywhere: Column) -> Column:
+        return F.when(F.col("_c") < CELL_LEVELS, at).otherwise(everywhere) if cell_m else everywhere
 
-    def place(t: int, c: int) -> Column:
-        cell = grids[c].cell(F.col("lon"), F.col("lat")) if c < len(grids) else F.lit(0)
-        return F.struct(F.lit(t).alias("_t"), F.lit(c).alias("_c"), _bucket(F.col("ts_ms"), t, hour_ms).alias("_b"), cell.cast("long").alias("_g"))
+    grid, zero = BandGrid.by_row(F.col("_deg"), F.col("_bands")), F.lit(0).cast("long")
+    grids = [BandGrid((cell_m or 1e6) * CELL_GROWTH**n) for n in [*range(CELL_LEVELS), CELL_LEVELS - 1]]
+    of_level = {
+        "_deg": F.element_at(F.array(*(F.lit(g.band_deg) for g in grids)), F.col("_c") + 1),
+        "_bands": F.element_at(F.array(*(F.lit(g.bands) for g in grids)), F.col("_c") + 1),
+    }
+    buckets = F.sequence(*(_bucket(F.col(t), F.col("_t"), hour_ms) for t in ("t_from_ms", "t_to_ms")))
+    p = p.withColumn("_b", F.explode(buckets)).withColumns(of_level)
+    p = p.withColumn("_g", F.explode(on_grid(grid.cover(F.col("_plon"), F.col("_plat"), F.col("_prad")), F.array(zero))))
+    p = p.withColumn("_place", F.struct("_t", "_c", "_b", "_g")).drop("_t", "_c", "_b", "_g", *of_level)
 
-    if not used.levels:
-        return history.where(F.lit(False)).withColumn("_hplace", place(0, 0)), p
-    h = history.where(F.col("ts_ms").between(used.lo, used.hi))
-    if "day" in h.columns:
+    h = history.where(F.col("ts_ms").between(used.lo, used.hi) if used.levels else F.lit(False))
+    if "day" in h.columns and used.levels:
         lo, hi = (utc_day_of_ms(F.lit(min(max(t, FIRST_MS), LAST_MS))) for t in (used.lo, used.hi))
         h = h.where(F.col("day").between(lo, hi))
-    return h.withColumn("_hplace", F.explode(F.array(*(place(t, c) for t, c in sorted(used.levels))))), p
+    levels = F.array(*(F.struct(F.lit(t).alias("_t"), F.lit(c).alias("_c")) for t, c in sorted(used.levels) or [(0, 0)]))
+    h = h.select("*", F.inline(levels)).withColumns(of_level)
+    cell = on_grid(grid.cell(F.col("lon"), F.col("lat")), zero)
+    h = h.withColumn("_hplace", F.struct("_t", "_c", _bucket(F.col("ts_ms"), F.col("_t"), hour_ms).alias("_b"), cell.alias("_g")))
+    return h.drop("_t", "_c", *of_level), p
 
 
 def _same_key(history: DataFrame) -> list[Column]:
@@ -204,7 +204,8 @@ def lookup_radius_all_keys(history: DataFrame, probes: DataFrame, hour_ms: int =
     )
     h, p = _keyed(history.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()), p, hour_ms, cell_m)
     dist = haversine_m(F.col("_plon"), F.col("_plat"), F.col("lon"), F.col("lat"))
-    cond = [F.col("_place") == F.col("_hplace"), _in_range(), dist <= F.col("_prad")]
+    level = F.abs(F.col("lat") - F.col("_plat")) <= F.degrees(F.col("_prad") / EARTH_RADIUS_M) + 1e-9
+    cond = [F.col("_place") == F.col("_hplace"), _in_range(), level, dist <= F.col("_prad")]
     return _dealt(p, "_place").join(h, cond, "inner").select("probe_id", *HISTORY_COLUMNS, dist.alias("distance_m"))
 
 

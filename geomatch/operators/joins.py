@@ -52,18 +52,22 @@ class BandGrid:
         self.band_deg = math.degrees(self.cell_m / EARTH_RADIUS_M)
         self.bands = int(math.ceil(180.0 / self.band_deg))
 
+    @classmethod
+    def by_row(cls, band_deg: Column, bands: Column) -> BandGrid:
+        """Grids that differ by row: their ``band_deg`` and ``bands`` are stored columns."""
+        grid = cls.__new__(cls)
+        grid.band_deg, grid.bands = band_deg, bands
+        return grid
+
+    # Spark repeats an expression at each place that uses it, so these use their inputs as rarely as they can.
     def band(self, lat: Column) -> Column:
-        b = F.floor((lat + 90.0) / self.band_deg)
-        return F.when(b > self.bands - 1, F.lit(self.bands - 1)).otherwise(b)
+        return F.when(lat.isNotNull(), F.least(F.floor((lat + 90.0) / self.band_deg), F.lit(self.bands - 1).cast("long")))
 
     def columns(self, band: Column) -> Column:
         """Columns in a band: as many ``band_deg`` widths as its shortest parallel holds."""
-        lo = F.lit(-90.0) + band * self.band_deg
-        hi = lo + self.band_deg
-        poleward = F.when(F.abs(lo) > F.abs(hi), F.abs(lo)).otherwise(F.abs(hi))
-        poleward = F.when(poleward > 90.0, F.lit(90.0)).otherwise(poleward)
-        n = F.floor(F.lit(360.0) * F.cos(F.radians(poleward)) / self.band_deg)
-        return F.when(n < 1, F.lit(1)).otherwise(n)
+        half = self.band_deg / 2
+        poleward = F.least(F.abs(band * self.band_deg - 90.0 + half) + half, F.lit(90.0))
+        return F.greatest(F.floor(F.cos(F.radians(poleward)) * 360.0 / self.band_deg), F.lit(1).cast("long"))
 
     @staticmethod
     def key(band: Column, col: Column) -> Column:
@@ -73,9 +77,8 @@ class BandGrid:
         """Grid key of a point."""
         b = self.band(lat)
         n = self.columns(b)
-        c = F.floor((lon + 180.0) / 360.0 * n)
-        c = F.when(c > n - 1, n - 1).otherwise(c)
-        return self.key(b, c)
+        c = F.least(F.floor((lon + 180.0) / 360.0 * n), n - 1)
+        return F.when(lon.isNotNull(), self.key(b, c))
 
     def cover(self, lon: Column, lat: Column, radius_m) -> Column:
         """Array of grid keys meeting the bounding box of a circle.
