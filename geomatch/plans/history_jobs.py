@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, datetime, time, timedelta, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomatch.functions.geo import with_geohash
+from geomatch.functions.geo import utc_day, with_geohash
 from geomatch.operators import history
 from geomatch.plans.common import feed, table
 from geomatch.session import RunDir
@@ -28,37 +30,85 @@ def append_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read_history(spark, path).select(*history.HISTORY_COLUMNS, "day")
 
 
-def location_history_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every valid ping and request, keyed by its cell, into the history.
+ARCHIVE_DDL = (
+    "kind string, ts_ms bigint, value string, lon double, lat double, partition int, offset bigint, "
+    "day date, key string"
+)
+ARCHIVE_COLUMNS = ["kind", "key", "ts_ms", "value", "lon", "lat", "partition", "offset"]
 
-    The stored value is the message text unchanged; the archive also keeps the
-    kind of record and the message's partition and offset. Invalid messages
-    are left out (the feed jobs quarantine them).
+
+def archive_rows(spark: SparkSession, data_dir: str, during: Column | None = None) -> DataFrame:
+    """Every valid ping and request as a history row keyed by its cell, one per message.
+
+    The value is the message text unchanged. ``during`` limits the messages by
+    their envelope, and so what is read. Invalid messages are left out (the feed
+    jobs quarantine them).
     """
-    run = RunDir(spark, "location_history_archive")
-    rows = None
+    parts = []
     for kind, name in (("position", "position_feed"), ("request", "request_feed")):
         # One pass per feed: the classification keeps each message's text, so
         # valid rows carry their value without reading the feed a second time.
         classify, columns, _ = CLASSIFIERS[name]
-        valid = classify(feed(spark, data_dir, name)).where(F.col("reason") == "ok")
+        messages = feed(spark, data_dir, name)
+        valid = classify(messages if during is None else messages.where(during)).where(F.col("reason") == "ok")
         typed = one_per_offset(valid.select(*columns, F.col("raw_value").alias("value")))
-        part = with_geohash(typed, out="key").select(
-            F.lit(kind).alias("kind"),
-            "key",
-            F.unix_millis(F.col("ts")).alias("ts_ms"),
-            "value", "lon", "lat", "partition", "offset",
-        )
-        rows = part if rows is None else rows.unionByName(part)
-    path = run.path("history")
-    rows = history.with_day(rows)
+        parts.append(with_geohash(typed, out="key").select(
+            F.lit(kind).alias("kind"), "key", F.unix_millis(F.col("ts")).alias("ts_ms"), "value", "lon", "lat", "partition", "offset",
+        ))
+    return history.with_day(parts[0].unionByName(parts[1]))
+
+
+def _append_archive(rows: DataFrame, path: str) -> None:
     (rows.hint("rebalance", "day", "key").sortWithinPartitions("day", "key", "ts_ms")
      .write.mode("append").partitionBy("day", "key").parquet(path))
-    stored = spark.read.schema(
-        "kind string, ts_ms bigint, value string, lon double, lat double, partition int, offset bigint, "
-        "day date, key string"
-    ).parquet(path)
-    return stored.select("kind", "key", "ts_ms", "value", "lon", "lat", "partition", "offset")
+
+
+def location_history_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every valid ping and request, keyed by its cell, into the history.
+
+    The archive also keeps the kind of record and the message's partition and offset.
+    """
+    path = RunDir(spark, "location_history_archive").path("history")
+    _append_archive(archive_rows(spark, data_dir), path)
+    return spark.read.schema(ARCHIVE_DDL).parquet(path).select(*ARCHIVE_COLUMNS)
+
+
+def archive_week(spark: SparkSession, data_dir: str, path: str, monday: date) -> None:
+    """Add a week's valid pings and requests to the lasting history at ``path``.
+
+    Only messages that the history lacks are added, so a run may be repeated,
+    also after it failed half-way. A week has a folder of its own, partitioned by
+    day and key, so a run reads back no more than its own week.
+    """
+    start = datetime.combine(monday, time(), timezone.utc)
+    during = (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(start + timedelta(days=7)))
+    rows, own = archive_rows(spark, data_dir, during), f"{path}/week={monday}"
+    _append_archive(rows.limit(0), own)  # so that the folder can be read in the first run, too
+    message = ["kind", "partition", "offset"]
+    stored = spark.read.schema(ARCHIVE_DDL).parquet(own).select(message)
+    _append_archive(rows.join(stored, message, "left_anti").select(rows.columns), own)
+
+
+def weekly_history_runs_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Grow the history at ``path`` week by week, each week's run repeated as after a failure.
+
+    Returns what every week added, and the history's size after it. Without a
+    ``path``, a new history is made under the checkpoint folder.
+    """
+    path = path or RunDir(spark, "weekly_history").path("history")
+    week = lambda day: F.next_day(F.date_sub(day, 7), "Mon").alias("week")
+    names = ("position_feed", "request_feed")
+    days = [feed(spark, data_dir, name).select(week(utc_day(F.col("timestamp")))).distinct() for name in names]
+    sizes = []
+    for row in sorted(days[0].union(days[1]).distinct().collect()):
+        for _ in range(2):
+            archive_week(spark, data_dir, path, row.week)
+        sizes.append((row.week, spark.read.schema(f"{ARCHIVE_DDL}, week date").parquet(path).count()))
+    if not sizes:
+        return spark.createDataFrame([], "week date, positions long, requests long, total_rows long")
+    stored = spark.read.schema(f"{ARCHIVE_DDL}, week date").parquet(path)
+    kinds = [F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in ("position", "request")]
+    return stored.groupBy("week").agg(*kinds).join(spark.createDataFrame(sizes, "week date, total_rows long"), "week")
 
 
 def lookup_time_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
