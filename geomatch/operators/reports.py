@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from geomatch.functions.geo import DEFAULT_PRECISION, utc_day, utc_hour, with_geohash
 from geomatch.operators.cells import cover_cells
+from geomatch.operators.matching import match_nearby
+from geomatch.sources.feeds import decode
 
 
 def cell_load_report(positions: DataFrame, requests: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
@@ -50,9 +52,13 @@ def supply_demand_per_cell_hour(positions: DataFrame, requests: DataFrame,
 
 
 def matches_per_cell_hour(matches: DataFrame) -> DataFrame:
-    """Matches, distinct requests and distinct taxis per output cell and UTC hour."""
-    return matches.groupBy("geohash", utc_hour(F.col("match_ts")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("matches"),
+    """Matches, distinct requests and distinct taxis per output cell (null is its own group) and UTC hour.
+
+    A taxi matches a request many times, so matches are counted per person and taxi first.
+    """
+    pairs = matches.groupBy("geohash", utc_hour(F.col("match_ts")).alias("hour"), "person_id", "taxi_id").agg(F.count("*").alias("matches"))
+    return pairs.groupBy("geohash", "hour").agg(
+        F.sum("matches").alias("matches"),
         F.count_distinct("person_id").alias("requests"),
         F.count_distinct("taxi_id").alias("taxis"),
     )
@@ -95,15 +101,6 @@ def approx_match_distance_quantiles(matches: DataFrame, accuracy: int = 10_000)
     )
 
 
-def match_feed_cell_hour_counts(archived: DataFrame) -> DataFrame:
-    """Archived match volume per key cell (null is its own group) and UTC hour."""
-    return archived.groupBy("geohash", utc_hour(F.col("match_ts")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("matches"),
-        F.count_distinct("person_id").alias("requests"),
-        F.count_distinct("taxi_id").alias("taxis"),
-    )
-
-
 def cover_fanout_stats(covered: DataFrame, row_keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """How many request rows cover each number of cells."""
     per_row = covered.groupBy(*row_keys).agg(F.count(F.lit(1)).cast("int").alias("cells"))
@@ -138,3 +135,16 @@ def request_fulfilment_per_cell_day(requests: DataFrame, matches: DataFrame,
         F.count("_matches").alias("matched"),
     )
     return counts.withColumn("matched_share", F.col("matched") / F.col("requests"))
+
+
+def matches_lost_to_lateness(pings: DataFrame, requests: DataFrame, limit_ms: int) -> DataFrame:
+    """Valid pings later than ``limit_ms`` that would have matched, with their number of matches.
+
+    ``pings`` are messages of the position feed with their lateness (``late_ms``).
+    """
+    late = pings.where(F.col("late_ms") > limit_ms)
+    lost = match_nearby(requests, decode(late, "position_feed")).groupBy(
+        F.col("taxi_partition").alias("partition"), F.col("taxi_offset").alias("offset"), "taxi_id", F.col("taxi_ts").alias("ts"),
+    ).agg(F.count("*").alias("lost_matches"))
+    lateness = late.select("partition", "offset", F.col("late_ms").alias("lateness_ms")).distinct()
+    return lost.join(lateness, ["partition", "offset"]).select("partition", "offset", "taxi_id", "ts", "lateness_ms", "lost_matches")

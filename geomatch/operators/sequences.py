@@ -55,19 +55,15 @@ def collapse_repeated_pings(positions: DataFrame, bucket_ms: int = HOUR_MS) -> D
     return p.where(moved).select(*cols)
 
 
-def taxi_distance_daily(positions: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
+def taxi_distance_daily(positions: DataFrame) -> DataFrame:
     """Distance covered per taxi and UTC day: the sum of great-circle steps
-    between consecutive pings of that day (ordered by ts, partition, offset)."""
-    b = positions.withColumn("day", utc_day(F.col("ts"))).withColumn(
-        "_bucket", F.floor(F.unix_millis(F.col("ts")) / bucket_ms)
-    )
-    p = with_previous(b, ["taxi_id", "day"], ["ts", "partition", "offset"], ["lon", "lat"], "_bucket")
-    step = F.coalesce(haversine_m(F.col("prev_lon"), F.col("prev_lat"), F.col("lon"), F.col("lat")), F.lit(0.0))
-    return p.groupBy("taxi_id", "day").agg(
-        F.count(F.lit(1)).alias("pings"),
-        F.sum(step).alias("distance_m"),
-    )
+    between consecutive pings of that day (ordered by ts, partition, offset).
 
+    One taxi's day is small enough for one window, so the feed is read once."""
+    day = Window.partitionBy("taxi_id", "day").orderBy("ts", "partition", "offset")
+    rows = positions.withColumn("day", utc_day(F.col("ts"))).withColumn("before", F.lag(F.struct("lon", "lat")).over(day))
+    step = F.coalesce(haversine_m(F.col("before.lon"), F.col("before.lat"), F.col("lon"), F.col("lat")), F.lit(0.0))
+    return rows.groupBy("taxi_id", "day").agg(F.count("*").alias("pings"), F.sum(step).alias("distance_m"))
 
 
 # A taxi silent for longer than this between two pings is taken as offline in between.

@@ -11,7 +11,7 @@ from geomatch.operators.joins import geohash_cover_join, radius_join
 from geomatch.operators.matching import (
     MATCH_AFTER_MS,
     MATCH_BEFORE_MS,
-    MATCHES_DDL,
+    MATCH_COLUMNS,
     as_people,
     as_taxis,
     match_in_buffer,
@@ -31,12 +31,10 @@ AS_OF_DEFAULT = "2026-05-10T12:00:00Z"
 
 
 def _write_matches(spark: SparkSession, flat: DataFrame, run: RunDir) -> DataFrame:
-    """Store flat matches, append their messages to the match folder, return the stored rows."""
-    flat_path = run.path("matches")
-    flat.write.mode("overwrite").parquet(flat_path)
-    stored = spark.read.schema(MATCHES_DDL).parquet(flat_path)
-    messages.write_messages(messages.publish_matches(stored), run.path("ride-matches"))
-    return stored
+    """Append matches to the match folder, each row both as a message and as columns; return the columns."""
+    path = run.path("ride-matches")
+    messages.write_messages(messages.publish_matches(flat, keep=MATCH_COLUMNS), path)
+    return spark.read.parquet(path).select(*MATCH_COLUMNS)
 
 
 def match_nearby_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +207,7 @@ def approx_match_distance_quantiles_job(spark: SparkSession, data_dir: str) -> D
 
 
 def match_feed_cell_hour_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.match_feed_cell_hour_counts(archived_matches(spark, data_dir))
+    return reports.matches_per_cell_hour(archived_matches(spark, data_dir))
 
 
 MERGED_COLUMNS = ["geohash", "person_id", "person_lon", "person_lat", "taxi_id", "taxi_lon", "taxi_lat", "match_ts"]

@@ -44,7 +44,7 @@ def test_collapse_and_distance_equal_brute_force(spark):
                 dist.setdefault((taxi, day), 0.0)
             prev = r
     assert got == sorted(want)
-    daily = {(r["taxi_id"], r["day"]): r["distance_m"] for r in sequences.taxi_distance_daily(df, 600_000).collect()}
+    daily = {(r["taxi_id"], r["day"]): r["distance_m"] for r in sequences.taxi_distance_daily(df).collect()}
     assert daily.keys() == dist.keys()
     for k, v in dist.items():
         assert abs(daily[k] - v) < 1e-6
