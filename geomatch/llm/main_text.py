@@ -3,7 +3,9 @@
 A page becomes a flat list of text blocks. A decision tree, trained on the small
 labelled table below, keeps a block or drops it by its number of words, the share
 of them inside links, the same of the blocks before and after it, and whether the
-markup around it names it as content or as something beside the content.
+markup around it names it as content or as something beside the content. Markup is
+a hint: many names tell a topic or a layout too, and if hardly any text stands
+outside the elements so named, they are frames of the page and not asides.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geomatch.session import table_path
 
-# Blocks of made-up pages: place (1 content, -1 beside it, 0 unsaid), words, link share, words and link
+# Blocks of made-up pages: place (1 content, -2 beside it, -1 perhaps beside it, 0 unsaid), words, link share, words and link
 # share of the block before and of the one after, and 1 if the block is main text.
 LABELLED = """
 1 9 0 4 1 60 0 1
@@ -40,16 +42,32 @@ LABELLED = """
 1 40 0 25 0.6 1 1 1
 1 7 1 8 1 9 1 1
 1 11 0 2 1 30 1 1
--1 5 1 0 0 6 1 0
--1 40 0 3 1 80 0 0
--1 70 0 60 0 55 0 0
+-2 5 1 0 0 6 1 0
+-2 40 0 3 1 80 0 0
+-2 70 0 60 0 55 0 0
+-2 12 0 6 1 9 0 0
+-2 20 0.4 50 0 2 0 0
+-2 3 0 90 0 1 0 0
+-2 120 0.02 45 0 30 0 0
+-2 15 0 30 0 0 0 0
+-2 2 1 2 1 2 1 0
+-2 8 0.5 0 0 12 0 0
+-1 60 0 5 0 45 0 1
+-1 45 0.05 60 0 3 0 1
+-1 30 0 45 0.05 80 0 1
+-1 150 0.1 12 0 9 0.9 1
+-1 26 0 0 0 0 0 1
+-1 70 0.2 3 1 6 1 1
+-1 35 0 70 0 2 1 1
+-1 90 0 8 0 12 0 1
+-1 5 0 60 0 70 0 0
 -1 12 0 6 1 9 0 0
--1 20 0.4 50 0 2 0 0
--1 3 0 90 0 1 0 0
--1 120 0.02 45 0 30 0 0
+-1 18 0 40 0 55 0 0
+-1 3 1 4 1 2 1 0
+-1 9 0.4 50 0 2 0 0
 -1 15 0 30 0 0 0 0
--1 2 1 2 1 2 1 0
--1 8 0.5 0 0 12 0 0
+-1 30 0.7 12 0.5 20 0.8 0
+-1 60 0.8 3 1 30 0.6 0
 0 1 1 0 0 1 1 0
 0 2 1 1 1 3 1 0
 0 3 1 2 1 8 0 0
@@ -86,16 +104,26 @@ BLOCKS = frozenset(
     "th thead title tr ul".split()
 )
 HIDDEN = frozenset("head script style template noscript svg select textarea button iframe object".split())
-ASIDE_TAGS = frozenset("nav footer aside form dialog menu search fieldset".split())
+ASIDE_TAGS = frozenset("nav footer aside dialog menu search".split())
 ASIDE_NAMES = frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs footer sidebar aside widget related recommended ad ads advert adverts "
-    "advertisement advertising sponsor sponsored promo promotion cookie cookies consent gdpr notice notices alert banner popup "
-    "modal overlay newsletter subscribe subscription signup login share sharing social comment comments disqus reply replies "
-    "respond form search tags pagination pager copyright legal disclaimer skip toolbar".split()
+    "nav navbar navigation breadcrumb breadcrumbs footer aside related recommended ad ads advert adverts advertisement "
+    "advertising sponsor sponsored cookie cookies consent gdpr newsletter subscribe subscription signup login share sharing "
+    "comment comments disqus reply replies respond pagination pager copyright skip toolbar".split()
 )
-# What stands in these stays outside the main text even if it is marked as an article.
-CLOSED = frozenset("aside sidebar comment comments reply replies related recommended widget".split())
+# These also stand around a whole page, or name its topic or layout.
+VAGUE_TAGS = frozenset("form fieldset".split())
+VAGUE_NAMES = frozenset(
+    "menu sidebar widget promo promotion notice notices alert banner popup modal overlay social form search tags legal disclaimer "
+    "header masthead".split()
+)
+# What stands in these stays outside the main text even if it is marked as an article: names of any part of a class, and whole ones.
+CLOSED = frozenset("comment comments reply replies related recommended".split())
+CLOSED_WHOLE = frozenset("aside sidebar widget".split())
 CONTENT_NAMES = frozenset("article content post entry story main".split())
+# Classes that tell what a text is about, or what a page has or lacks, and not what the element is.
+TELLING = re.compile(r"(category|tag|topic|has|with|no|without)[-_]|(comments?|sidebar)[-_](open|closed|none|off)$")
+# With fewer words of plain text outside, marked elements hold the page.
+LEAST_OUTSIDE = 20
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -134,12 +162,18 @@ class Blocks(HTMLParser):
         if tag == "p":
             return
         _, place, closed = self.open[-1]
-        names = {tag, *re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())}
-        if tag in ("body", "html"):
-            names = {tag}
-        if names & ASIDE_NAMES or tag in ASIDE_TAGS or place < 1 and names & {"header", "masthead"}:
-            place, closed = -1, closed or bool(names & CLOSED)
-        elif not closed and (tag in ("article", "main") or place == 0 and names & CONTENT_NAMES):
+        said = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split() if tag not in ("body", "html") else []
+        whole = {tag, *(name for name in said if not TELLING.match(name))}
+        names = {part for name in whole for part in re.split(r"[^a-z]+", name)}
+        if names & CLOSED or whole & CLOSED_WHOLE:
+            place, closed = -2, True
+        elif not closed and (tag in ("article", "main") or place > -2 and whole & CONTENT_NAMES):
+            place = 1
+        elif names & ASIDE_NAMES or tag in ASIDE_TAGS:
+            place = -2
+        elif names & VAGUE_NAMES and not (place == 1 and names & {"header", "masthead"}) or tag in VAGUE_TAGS:
+            place = min(place, -1)
+        elif place > -2 and names & CONTENT_NAMES:
             place = 1
         self.open.append((tag, place, closed))
 
@@ -197,6 +231,14 @@ def is_main(tree: Split | float, features: tuple[float, ...]) -> bool:
     return tree >= 0.5
 
 
+def placed(blocks: list[Block]) -> list[Block]:
+    """The blocks, with a milder place for marked ones if hardly any text stands outside them."""
+    for mark, milder in ((-1, 0), (-2, -1)):
+        if sum(b.words for b in blocks if b.place > mark and b.links < 0.3) < LEAST_OUTSIDE:
+            blocks = [b._replace(place=milder) if b.place == mark else b for b in blocks]
+    return blocks
+
+
 def main_text(html: str | None, tree: Split | float | None = None) -> str:
     """The blocks of a page that the tree keeps, in page order, joined by spaces."""
     parser = Blocks()
@@ -204,7 +246,7 @@ def main_text(html: str | None, tree: Split | float | None = None) -> str:
     parser.close()
     parser.end_block()
     tree = default_tree() if tree is None else tree
-    around = [Block("", 0, 0.0, 0), *parser.found, Block("", 0, 0.0, 0)]
+    around = [Block("", 0, 0.0, 0), *placed(parser.found), Block("", 0, 0.0, 0)]
     return " ".join(
         b.text
         for a, b, c in zip(around, around[1:], around[2:], strict=False)

@@ -92,6 +92,24 @@ def test_main_text_of_pages(spark):
     assert found[4].startswith("A & B First bold")
 
 
+def test_names_of_topics_and_layouts_do_not_hide_the_text():
+    long = [" ".join(f"{letter}{i}" for i in range(50)) for letter in "abc"]
+    plain = f"<div>The title</div><div>{long[0]}</div><div>{long[1]}</div>"
+    story = f"<h1>The title</h1><p>{long[0]}</p><p>{long[1]}</p>"
+    nav, footer = "<nav><a href=x>Home</a></nav>", "<footer>&copy; all rights</footer>"
+    comments = f"<div id=comments><article class=comment-body><p>{long[2]}</p></article></div>"
+    pages = [
+        f'{nav}<article class="post category-legal">{story}</article>{comments}{footer}',
+        f'{nav}<article class="post legal">{story}</article>{comments}{footer}',
+        f'{nav}<div class="content no-sidebar"><article>{story}</article></div>{comments}{footer}',
+        f"<form>{nav}{plain}{footer}</form>",
+        f'{nav}<div class="page-widget">{plain}</div>{comments}{footer}',
+    ]
+    assert [main_text.main_text(page) for page in pages] == [f"The title {long[0]} {long[1]}"] * len(pages)
+    notice = f"{nav}<article>{story}<div class=notice>{long[2]}</div><form>Sign up here</form></article>{footer}"
+    assert main_text.main_text(notice) == f"The title {' '.join(long)}"
+
+
 def test_tree_tells_unmarked_blocks_apart():
     right = [main_text.is_main(main_text.default_tree(), tuple(row[:-1])) == row[-1] for row in main_text.TABLE]
     assert np.mean(right) > 0.95
