@@ -2,9 +2,10 @@
 
 Passwords in assignments, access keys and long hexadecimal strings are found by
 their shape. Other long tokens go through a battery of randomness tests for the
-encoding their characters suggest: chi-squared for an even use of the alphabet,
-runs of one kind of character, and correlation of neighbours. A token counts as
-structured, and so as harmless, if the tests reject randomness while the false
+encoding their characters suggest: chi-squared for an even use of the alphabet, the
+shares of small letters, of signs and of letters frequent in words, runs of one kind
+of character, and correlation of neighbours. A token counts as structured, and so as
+harmless, if the tests reject randomness while the false
 discovery rate among tokens of about its length is held; what is left is a secret.
 """
 
@@ -22,11 +23,12 @@ TOKEN = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 KINDS = ("assign", "access", "hex", "random")
 LEAST_ASSIGNED = 6
 
-# By encoding: its characters, their number, and how often a random neighbour is of another kind (case, digit, sign).
+# By encoding: its characters, their number without signs, and how often a random neighbour is of another kind (case, digit).
 ENCODINGS = (
     (r"^([0-9a-f]+|[0-9A-F]+)$", 16, 0.469),
     (r"^[A-Z2-7]+=*$", 32, 0.305),
-    (r"", 64, 0.645),
+    (r"^([^A-Z]+|[^a-z]+)$", 36, 0.401),
+    (r"", 62, 0.622),
 )
 FALSE_DISCOVERIES = 0.01
 LENGTH_CLASSES = 8
@@ -52,26 +54,38 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
-def mixed(token: Column) -> Column:
-    """Words, numbers and paths aren't encodings: an encoded token has letters and several digits."""
-    return token.rlike("[A-Za-z]") & (F.regexp_count(token, F.lit("[0-9]")) >= 3)
+def lettered(token: Column) -> Column:
+    """Numbers and ruled lines aren't encodings; whether a token with letters is one, the tests say."""
+    return token.rlike("[A-Za-z]")
 
 
 def structure(token: Column) -> Column:
     """Minus the logarithm of the chance that a random token looks as structured as this one."""
 
     def by_encoding(value: int) -> Column:
-        return F.when(token.rlike(ENCODINGS[0][0]), ENCODINGS[0][value]).when(token.rlike(ENCODINGS[1][0]), ENCODINGS[1][value]).otherwise(ENCODINGS[2][value])
-
-    n, size, change = F.length(token), by_encoding(1), by_encoding(2)
-    chars = F.split(token, "")
-    squares = F.aggregate(F.array_distinct(chars), F.lit(0), lambda s, c: s + F.pow(n - F.length(F.replace(token, c, F.lit(""))), F.lit(2)).cast("int"))
+        found = F.lit(ENCODINGS[-1][value])
+        for encoding in ENCODINGS[-2::-1]:
+            found = F.when(token.rlike(encoding[0]), encoding[value]).otherwise(found)
+        return found
+
+    # Signs are rare in encodings and part the words of paths and names, so the other tests leave them out.
+    core = F.translate(token, "+/_-=", "")
+    n, size, change = F.greatest(F.length(core), F.lit(1)), by_encoding(1), by_encoding(2)
+    above = lambda count, of, share: 2 * F.sqrt(of) * (F.asin(F.sqrt(F.greatest(count - 0.5, F.lit(0.0)) / of)) - F.asin(F.sqrt(share)))
+    signs = above(F.regexp_count(token, F.lit("[+/_-]")), F.length(token), F.lit(1 / 32))
+    # Half to two thirds of the letters of words are among these eight.
+    wordy = F.when(size > 16, above(F.regexp_count(core, F.lit("[aeinorstAEINORST]")), n, F.when(size == 62, 16 / 62).otherwise(8 / size))).otherwise(0.0)
+    small, large = (F.regexp_count(core, F.lit(kind)) for kind in ("[a-z]", "[A-Z]"))
+    cases = F.when(size == 62, F.abs(small - large) / F.sqrt(F.greatest(small + large, F.lit(1)))).otherwise(0.0)
+
+    chars = F.split(core, "")
+    squares = F.aggregate(F.array_distinct(chars), F.lit(0), lambda s, c: s + F.pow(n - F.length(F.replace(core, c, F.lit(""))), F.lit(2)).cast("int"))
     freedom = size - 1
     chi = F.pow((squares * size / n - n) / freedom, F.lit(1 / 3))
     even = (chi - (1 - 2 / (9 * freedom))) / F.sqrt(2 / (9 * freedom))
 
-    runs = F.regexp_count(token, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"))
-    kinds = F.abs(runs - 1 - (n - 1) * change) / F.sqrt((n - 1) * change * (1 - change))
+    runs = F.regexp_count(core, F.lit("[a-z]+|[A-Z]+|[0-9]+"))
+    kinds = F.abs(runs - 1 - (n - 1) * change) / F.sqrt(F.greatest(n - 1, F.lit(1)) * change * (1 - change))
 
     codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
     mean = F.aggregate(codes, F.lit(0.0), lambda s, x: s + x) / n
@@ -80,9 +94,9 @@ def structure(token: Column) -> Column:
     joint = F.aggregate(F.zip_with(apart, F.slice(apart, F.lit(2), n), lambda x, y: x * F.coalesce(y, F.lit(0.0))), F.lit(0.0), lambda s, x: s + x)
     serial = F.when(power > 0, F.abs(joint / power) * F.sqrt(n)).otherwise(10.0)
 
-    z = F.greatest(even, kinds, serial, F.lit(0.0))
-    # The normal tail, one half at 0, times five: one side of the first test and both of the others.
-    return F.greatest(F.lit(0.0), 0.717 * z + 0.416 * z * z - F.log(F.lit(2.5)))
+    z = F.greatest(even, signs, wordy, cases, kinds, serial, F.lit(0.0))
+    # The normal tail, one half at 0, times nine: one side of the first three tests and both of the others.
+    return F.greatest(F.lit(0.0), 0.717 * z + 0.416 * z * z - F.log(F.lit(4.5)))
 
 
 def length_class(token: Column) -> Column:
@@ -95,7 +109,7 @@ def structure_limits(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> list[f
     Tokens are counted by class and by their structure in steps, so a table of
     fixed size says it all, whatever the number of tokens.
     """
-    tokens = docs.select(F.explode(F.array_distinct(F.filter(matches(F.col("text"), TOKEN), mixed))).alias("token"))
+    tokens = docs.select(F.explode(F.array_distinct(F.filter(matches(F.col("text"), TOKEN), lettered))).alias("token"))
     steps = F.least(F.lit(100 * BINS_PER_E), F.floor(structure(F.col("token")) * BINS_PER_E)).cast("int")
     counts = tokens.select(length_class(F.col("token")).alias("length"), steps.alias("step")).groupBy("length", "step").count().collect()
     limits = [float("inf")] * LENGTH_CLASSES
@@ -126,7 +140,7 @@ def scan(docs: DataFrame, limits: list[float] | None = None) -> DataFrame:
     assigned = F.filter("_assign", lambda s: F.length(F.regexp_extract(s.said, ASSIGN, 2)) >= LEAST_ASSIGNED)
     rows = rows.withColumn("_known", F.concat(assigned, "_access", "_hex"))
     apart = lambda s: ~F.exists("_known", lambda k: (k.start < s.end) & (s.start < k.end))
-    random = F.filter("_random", lambda s: mixed(s.said) & apart(s) & ~of(s.said))
+    random = F.filter("_random", lambda s: lettered(s.said) & apart(s) & ~of(s.said))
     spans = F.transform(F.array_sort(F.concat("_known", random)), lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end")))
     return rows.withColumn("spans", spans).drop("_known", *(f"_{kind}" for kind in named))
 

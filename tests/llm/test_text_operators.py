@@ -117,6 +117,18 @@ def test_structured_tokens_are_told_from_random_ones(spark):
     assert values[0] > 5 > values[1]
 
 
+def test_random_tokens_are_found_among_words_and_paths(spark):
+    # Keys made up for the test, a third of them without digits.
+    chance = Random(3)
+    keys = ["".join(chance.choices(ascii_letters if i % 3 == 0 else ascii_letters + digits, k=20 + i % 21)) for i in range(1200)]
+    parts = "internal market report station reader summer garden letter nation people history river".split()
+    words = [chance.choice("/_-").join(chance.choices(parts, k=4)) for _ in range(2000)] + ["".join(chance.choices(parts, k=4)) for _ in range(2000)]
+    docs = spark.createDataFrame([(t in keys, t) for t in keys + words], "key boolean, text string")
+    found = Counter(r.key for r in secret_scan.scan(docs).where("size(spans) > 0").select("key").collect())
+    assert found[True] > 0.97 * len(keys)
+    assert found[False] < 0.01 * len(words)
+
+
 def test_toxic_words_are_learned_and_found_in_disguise(spark):
     plain = [(i, f"some quiet words number {i} about gardens and rivers", 0) for i in range(80)]
     toxic = [(100 + i, f"such a blorgface {i} in the gardens", 1) for i in range(20)]
