@@ -1,7 +1,8 @@
 """Toxicity of texts by a weighted lexicon.
 
-The lexicon is learned from labelled documents: beginnings of words that occur
-in toxic ones far more often than elsewhere, weighted by their log-odds. Texts
+The lexicon is learned from labelled documents: beginnings of words, and whole
+short words, that occur in toxic ones far more often than elsewhere, weighted by
+their log-odds. Texts
 are folded first, so look-alike letters and digits don't hide a word. One pass
 of an Aho-Corasick automaton finds all entries. Exception phrases are entries
 too: being longer, they win over the word inside them and weigh nothing.
@@ -27,7 +28,7 @@ from geomatch.session import table_path
 
 # Cyrillic and Greek letters that look like Latin ones, and what they stand for.
 LOOK_ALIKES = dict(zip("аеорсхуікмтвнӏјѕԁԛԝһαορνικτυχεη", "aeopcxyikmtbhljsdqwhaopviktuxen", strict=True))
-DIGITS = dict(zip("013457", "oieast", strict=True))
+DIGITS = dict(zip("0123456789", "oizeasgtbg", strict=True))
 SIGNS = {"@": "a", "$": "s"}
 EXCEPTIONS = ("clown fish", "clownfish", "trash can", "trash bin", "pathetic fallacy", "stupid question")
 
@@ -36,8 +37,13 @@ FOLD = str.maketrans(SPACES | DIGITS | LOOK_ALIKES)
 FOLD_ASCII = bytes(ord((SPACES | DIGITS).get(chr(c), chr(c).lower())) if c < 128 else c for c in range(256))
 SIGN_IN_WORD = re.compile(r"(?<=[^\W\d_])[@$](?=[^\W\d_])")
 
-# Word beginnings of these lengths may enter the lexicon.
+# A number of two or three digits alone isn't a short word in disguise; this stands for it.
+SHORT_NUMBER = re.compile(r"(?<![^\W_])[0-9]{2,3}(?![^\W_])")
+NUMBER = "\x01"
+
+# Word beginnings of these lengths may enter the lexicon, and whole words of those, which end in a space.
 LENGTHS = range(4, 13)
+WHOLE = range(2, 4)
 # Log-odds under which an entry says too little: about 20 times as frequent in toxic texts.
 LEAST_WEIGHT = 3.0
 
@@ -47,11 +53,17 @@ def fold(text: str | None) -> str:
     text = text or ""
     if "@" in text or "$" in text:
         text = SIGN_IN_WORD.sub(lambda m: SIGNS[m[0]], text)
+    text = SHORT_NUMBER.sub(NUMBER, text)
     if text.isascii():
         return text.encode().translate(FOLD_ASCII).decode()
     return unicodedata.normalize("NFKC", text).lower().translate(FOLD)
 
 
+def spaced(folded: str) -> str:
+    """With two spaces for one, so that a word and the next each have their own."""
+    return folded.replace(" ", "  ")
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Entries with their weights, and the weight per word at which a text is as likely toxic as not."""
@@ -62,7 +74,8 @@ class Lexicon:
 
     def automaton(self) -> ahocorasick.Automaton | None:
         found = ahocorasick.Automaton()
-        for entry, weight in (self.weights | dict.fromkeys(map(fold, self.exceptions), 0.0)).items():
+        exceptions = (spaced(fold(phrase)) for phrase in self.exceptions)
+        for entry, weight in (self.weights | dict.fromkeys(exceptions, 0.0)).items():
             found.add_word(f" {entry}", weight)
         found.make_automaton()
         return found
@@ -71,8 +84,8 @@ class Lexicon:
         """Between 0 and 1 for each text; 0 without entries, so for empty and null texts too."""
         automaton, out = self.automaton(), []
         for text in texts:
-            folded = f" {fold(text)}"
-            total = sum(weight for _, weight in automaton.iter_long(folded)) if self.weights else 0.0
+            folded = fold(text)
+            total = sum(weight for _, weight in automaton.iter_long(f" {spaced(folded)} ")) if self.weights else 0.0
             rate = total / len(folded.split()) if total else 0.0
             out.append(rate / (rate + self.cut))
         return out
@@ -84,7 +97,7 @@ def entries_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         counts = Counter(), Counter()
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             words = set(fold(text).split())
-            counts[toxic].update({w[:n] for w in words for n in LENGTHS if n <= len(w)})
+            counts[toxic].update({w[:n] for w in words for n in LENGTHS if n <= len(w)} | {f"{w} " for w in words if len(w) in WHOLE})
         # Without a toxic text of the batch, an entry still has to lose weight for the others.
         names = list(counts[0] | counts[1])
         columns = [pa.array(names, pa.string()), *(pa.array([c[n] for n in names], pa.int64()) for c in (counts[1], counts[0]))]

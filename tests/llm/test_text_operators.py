@@ -141,3 +141,16 @@ def test_toxic_words_are_learned_and_found_in_disguise(spark):
     assert toxicity.learn_lexicon(docs, labels.where("toxic = 0")).scores(texts) == [0.0] * 6
     kept = toxicity.reject_toxic(docs, lexicon)
     assert kept.columns == docs.columns and kept.count() == 80
+
+
+def test_short_toxic_words_and_all_digits_in_disguise(spark):
+    # Labelled texts made up for the test; "vas" and "zu" stand for abuse.
+    plain = [(i, f"some quiet vases number {i} about zulu gardens and 455 rivers", 0) for i in range(80)]
+    toxic = [(100 + i, f"some quiet {('vas', 'zu', 'blorgbaze')[i % 3]} number {i} about gardens", 1) for i in range(60)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in plain + toxic], "doc_id long, text string")
+    lexicon = toxicity.learn_lexicon(docs, spark.createDataFrame([(i, y) for i, _, y in plain + toxic], "doc_id long, toxic int"))
+    texts = ["a VAS!", "v4s", "zu", "a 2u", "8lor98a2e", "blor6baze", "vases", "zulu gardens", "quiet"]
+    assert [s >= 0.5 for s in lexicon.scores(texts)] == [True] * 6 + [False] * 3
+    short = toxicity.Lexicon({"ass ": 4.0, "blorg": 4.0}, 1.0, ("ass and cart",))
+    assert short.scores(["455 a", "ass and cart", "assess"]) == [0.0] * 3
+    assert short.scores(["ass blorg"]) == short.scores(["ass ass"]) == short.scores(["a55, blorg"]) == [0.8]
