@@ -24,9 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of near-duplicate texts keep the one with the smallest id, and of equal rows one."""
-    others = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Of near-duplicate texts keep the one with the smallest id, and of equal rows one.
+
+    Ids may repeat or be missing, so a row goes by its id and its text; those without an id come last.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", text_key().alias("text"))
+    others = near_duplicate_groups(docs.select(row.alias("doc_id"), "text")).where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
+    return docs.join(others, row == F.col("_row"), "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

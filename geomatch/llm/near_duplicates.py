@@ -128,7 +128,9 @@ def shared_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = buckets = 2 * parts
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
-    rows = docs.select("doc_id", text, F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)).cast("int").alias("slice"))
+    # An id may be a struct; its fields count as nullable in the results of Arrow functions, so they have to here.
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select(F.col("doc_id").cast(doc_id).alias("doc_id"), text, F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)).cast("int").alias("slice"))
     dealt = rows.repartition(parts, "slice")
     none = np.zeros(0, np.uint64)
 
@@ -178,7 +180,6 @@ def shared_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     hashed = dealt.groupBy("slice").applyInArrow(hash_slice, "slice int, bucket int, hashes binary")
     marks = hashed.groupBy("bucket").applyInArrow(count_bucket, "slice int, bucket int, steps binary")
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
     return dealt.groupBy("slice").cogroup(marks.groupBy("slice")).applyInArrow(
         choose_keys, f"doc_id {doc_id}, n_shingles long, set_id long, keys array<long>, shingles binary"
     )

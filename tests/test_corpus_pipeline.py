@@ -1,0 +1,20 @@
+"""Stages of the corpus pipeline on small made-up rows."""
+
+from collections import Counter
+
+from corpus_pipeline import keep_one_of_each_group
+
+PASSAGE = " ".join(f"word{i}" for i in range(60))
+
+
+def test_one_of_each_group_stays_where_ids_repeat(spark):
+    near = PASSAGE.replace("word59", "changed")
+    other = " ".join(f"other{i}" for i in range(60))
+    texts = [(1, PASSAGE), (2, near), (2, other), (3, "one two"), (3, "one  TWO"), (4, "alone"), (4, "alone"), (None, near), (None, "no id"), (5, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, 7) for i, t in texts], "doc_id long, text string, n_chars int")
+    kept = keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = Counter((r.doc_id, r.text) for r in kept.collect())
+    one = found.keys() & {(3, "one two"), (3, "one  TWO")}
+    assert len(one) == 1
+    assert found == Counter([(1, PASSAGE), (2, other), *one, (4, "alone"), (None, "no id"), (5, None), (5, "")])
