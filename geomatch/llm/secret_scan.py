@@ -11,6 +11,8 @@ discovery rate among tokens of about its length is held; what is left is a secre
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ ENCODINGS = (
 FALSE_DISCOVERIES = 0.01
 LENGTH_CLASSES = 8
 BINS_PER_E = 4
+# Characters of a token looked at together.
+PIECE = 1000
 
 
 def found_spans(text: Column, found: Column, pattern: str, kind: int) -> Column:
@@ -59,6 +63,28 @@ def lettered(token: Column) -> Column:
     return token.rlike("[A-Za-z]")
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, though ``use`` names it often and inside other lambdas."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def neighbours(core: Column) -> Column:
+    """Of a token's characters: ``joint``, the products of neighbouring codes added up, the ``last`` code, and the distinct ``kinds``.
+
+    They are taken piece by piece, so that a token of any length needs little memory.
+    """
+
+    def add(seen: Column, char: Column) -> Column:
+        code = F.ascii(char).cast("double")
+        return F.struct((seen.joint + seen.last * code).alias("joint"), code.alias("last"))
+
+    def add_piece(seen: Column, piece: Column) -> Column:
+        return bound(F.split(piece, ""), lambda chars: F.struct(F.aggregate(chars, seen.pair, add).alias("pair"), F.array_union(seen.kinds, chars).alias("kinds")))
+
+    start = F.struct(F.struct(F.lit(0.0).alias("joint"), F.lit(0.0).alias("last")).alias("pair"), F.array().cast("array<string>").alias("kinds"))
+    return F.aggregate(F.regexp_extract_all(core, F.lit(f".{{1,{PIECE}}}"), F.lit(0)), start, add_piece)
+
+
 def structure(token: Column) -> Column:
     """Minus the logarithm of the chance that a random token looks as structured as this one."""
 
@@ -70,7 +96,18 @@ def structure(token: Column) -> Column:
 
     # Signs are rare in encodings and part the words of paths and names, so the other tests leave them out.
     core = F.translate(token, "+/_-=", "")
-    n, size, change = F.greatest(F.length(core), F.lit(1)), by_encoding(1), by_encoding(2)
+    n = F.greatest(F.length(core), F.lit(1)).cast("double")
+    known = F.struct(core.alias("core"), n.alias("n"), neighbours(core).alias("near"), by_encoding(1).alias("size"), by_encoding(2).alias("change"))
+
+    def counted(k: Column) -> Column:
+        """Code and number of each distinct character."""
+        return F.transform(k.near.kinds, lambda c: F.struct(F.ascii(c).cast("double").alias("code"), (k.n - F.length(F.replace(k.core, c, F.lit("")))).alias("times")))
+
+    return bound(known, lambda k: bound(counted(k), lambda counts: battery(token, k.core, k.n, k.near.pair, counts, k.size, k.change)))
+
+
+def battery(token: Column, core: Column, n: Column, near: Column, counts: Column, size: Column, change: Column) -> Column:
+    """The tests of one token, from what is counted in it; the most surprising decides."""
     above = lambda count, of, share: 2 * F.sqrt(of) * (F.asin(F.sqrt(F.greatest(count - 0.5, F.lit(0.0)) / of)) - F.asin(F.sqrt(share)))
     signs = above(F.regexp_count(token, F.lit("[+/_-]")), F.length(token), F.lit(1 / 32))
     # Half to two thirds of the letters of words are among these eight.
@@ -78,8 +115,8 @@ def structure(token: Column) -> Column:
     small, large = (F.regexp_count(core, F.lit(kind)) for kind in ("[a-z]", "[A-Z]"))
     cases = F.when(size == 62, F.abs(small - large) / F.sqrt(F.greatest(small + large, F.lit(1)))).otherwise(0.0)
 
-    chars = F.split(core, "")
-    squares = F.aggregate(F.array_distinct(chars), F.lit(0), lambda s, c: s + F.pow(n - F.length(F.replace(core, c, F.lit(""))), F.lit(2)).cast("int"))
+    added = lambda value: F.aggregate(counts, F.lit(0.0), lambda s, c: s + value(c))
+    squares = added(lambda c: c.times * c.times)
     freedom = size - 1
     chi = F.pow((squares * size / n - n) / freedom, F.lit(1 / 3))
     even = (chi - (1 - 2 / (9 * freedom))) / F.sqrt(2 / (9 * freedom))
@@ -87,12 +124,13 @@ def structure(token: Column) -> Column:
     runs = F.regexp_count(core, F.lit("[a-z]+|[A-Z]+|[0-9]+"))
     kinds = F.abs(runs - 1 - (n - 1) * change) / F.sqrt(F.greatest(n - 1, F.lit(1)) * change * (1 - change))
 
-    codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
-    mean = F.aggregate(codes, F.lit(0.0), lambda s, x: s + x) / n
-    apart = F.transform(codes, lambda x: x - mean)
-    power = F.aggregate(apart, F.lit(0.0), lambda s, x: s + x * x)
-    joint = F.aggregate(F.zip_with(apart, F.slice(apart, F.lit(2), n), lambda x, y: x * F.coalesce(y, F.lit(0.0))), F.lit(0.0), lambda s, x: s + x)
-    serial = F.when(power > 0, F.abs(joint / power) * F.sqrt(n)).otherwise(10.0)
+    # Codes are whole numbers, so the sums are exact, and so is centring them afterwards but for the last digits.
+    total = added(lambda c: c.times * c.code)
+    mean = total / n
+    power = added(lambda c: c.times * c.code * c.code) - total * mean
+    ends = F.ascii(core) + near.last
+    joint = near.joint - mean * (2 * total - ends) + (n - 1) * mean * mean
+    serial = F.when(power > 1e-6 * n, F.abs(joint / power) * F.sqrt(n)).otherwise(10.0)
 
     z = F.greatest(even, signs, wordy, cases, kinds, serial, F.lit(0.0))
     # The normal tail, one half at 0, times nine: one side of the first three tests and both of the others.
@@ -132,17 +170,19 @@ def scan(docs: DataFrame, limits: list[float] | None = None) -> DataFrame:
     ``spans`` is replaced.
     """
     limits = structure_limits(docs) if limits is None else limits
-    text = F.coalesce("text", F.lit(""))
     of = lambda t: structure(t) >= F.element_at(F.array(*map(F.lit, limits)), length_class(t) + 1)
     named = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "random": TOKEN}
-    rows = docs.withColumns({f"_{kind}": matches(text, pattern) for kind, pattern in named.items()})
-    rows = rows.withColumns({f"_{kind}": found_spans(text, F.col(f"_{kind}"), pattern, k) for k, (kind, pattern) in enumerate(named.items())})
-    assigned = F.filter("_assign", lambda s: F.length(F.regexp_extract(s.said, ASSIGN, 2)) >= LEAST_ASSIGNED)
-    rows = rows.withColumn("_known", F.concat(assigned, "_access", "_hex"))
-    apart = lambda s: ~F.exists("_known", lambda k: (k.start < s.end) & (s.start < k.end))
-    random = F.filter("_random", lambda s: lettered(s.said) & apart(s) & ~of(s.said))
-    spans = F.transform(F.array_sort(F.concat("_known", random)), lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end")))
-    return rows.withColumn("spans", spans).drop("_known", *(f"_{kind}" for kind in named))
+    # The caller's columns travel as one, so that no name can clash.
+    own = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "spans")).alias("row")
+    rows = docs.select(own, F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.withColumns({kind: matches(F.col("text"), pattern) for kind, pattern in named.items()})
+    rows = rows.withColumns({kind: found_spans(F.col("text"), F.col(kind), pattern, k) for k, (kind, pattern) in enumerate(named.items())})
+    assigned = F.filter("assign", lambda s: F.length(F.regexp_extract(s.said, ASSIGN, 2)) >= LEAST_ASSIGNED)
+    rows = rows.withColumn("known", F.concat(assigned, "access", "hex"))
+    apart = lambda s: ~F.exists("known", lambda k: (k.start < s.end) & (s.start < k.end))
+    random = F.filter("random", lambda s: lettered(s.said) & apart(s) & ~of(s.said))
+    spans = F.transform(F.array_sort(F.concat("known", random)), lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end")))
+    return rows.select("row", spans.alias("found")).select("row.*", F.col("found").alias("spans"))
 
 
 def mask(docs: DataFrame, limits: list[float] | None = None, sign: str = "[SECRET]") -> DataFrame:

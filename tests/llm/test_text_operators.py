@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from hashlib import sha256
 from random import Random
 from string import ascii_letters, digits
 
@@ -111,6 +112,38 @@ def test_secrets_are_found_and_masked(spark):
     }
 
 
+PATTERNS = [
+    ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6),
+    ("access", r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+    ("hex", r"[0-9a-f]+", lambda m: len(m[0]) >= 24),
+]
+
+
+def test_known_shapes_equal_plain_expressions(spark, scratch):
+    # Credentials made up for the test, and texts thrown together from their parts.
+    chance = Random(8)
+    parts = ["PassWord", "token", "api_key", "apikey", '"', "'", " ", "=", ":", "é", "\n", "hunter", "0123456789abcdef", "AKIA", "QQ77" * 4, "A", "-", ".", "𝄞"]
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 40))) for _ in range(400)] + [None, ""]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r for r in secret_scan.secrets_in_documents(spark, scratch).collect()}
+    assert len(found) == len(texts)
+    for doc_id, text in enumerate(texts):
+        spans = [(m.start(), k, m.end()) for k, (_, pattern, fits) in enumerate(PATTERNS) for m in re.finditer(pattern, text or "", re.ASCII) if fits(m)]
+        said = [f"{PATTERNS[k][0]}:{start}:{end}" for start, k, end in sorted(spans)]
+        r = found[doc_id]
+        assert r.base_sha256 == sha256(",".join(said).encode()).hexdigest()
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(k == kind for _, k, _ in spans) for kind in range(3)]
+        assert set(said) <= set(r.spans.split(",")) or not said
+
+
+def test_very_long_tokens(spark):
+    # Tokens made up for the test; embedded images are about as long.
+    texts = [random_token(60_000), "x" * 60_000, "x" * 5_000_000, f"token={random_token(1_000_000)}"]
+    docs = spark.createDataFrame([(i, f"see {t} here", "mine") for i, t in enumerate(texts)], "doc_id int, text string, known string")
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in secret_scan.scan(docs, [5.0] * secret_scan.LENGTH_CLASSES).collect()}
+    assert found == {0: [(4, 3, 60_004)], 1: [], 2: [], 3: [(4, 0, 1_000_010)]}
+
+
 def test_structured_tokens_are_told_from_random_ones(spark):
     tokens = [("a1b2a1b2a1b2a1b2a1b2a1b2a1b2a1b2",), (random_token(40),)]
     values = [r[0] for r in spark.createDataFrame(tokens, "t string").select(secret_scan.structure(secret_scan.F.col("t"))).collect()]
