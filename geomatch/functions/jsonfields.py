@@ -32,13 +32,14 @@ def raw_object(text: Column, *fields: str) -> Column:
     Null unless ``text`` is exactly one JSON object: not if it is truncated, an
     array, a bare value, in single quotes, or followed by anything else. The
     parser stops at the end of a value, so the text is read as the first of two
-    array items; only if nothing follows it, the second is the end mark.
+    array items; only if nothing follows it, the second is the end mark. The mark
+    is a hash of the text, so no text can hold its own.
     """
-    ddl = ", ".join([f"`{f}` string" for f in fields] + ["_end boolean"])
-    schema = f"array<struct<{ddl.replace(' string', ': string').replace(' boolean', ': boolean')}>>"
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
+    schema = f"array<struct<{', '.join(f'`{f}`: string' for f in [*fields, '_end'])}>>"
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]'))
     items = F.from_json(wrapped, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    whole = F.filter(F.array(items), lambda x: (F.size(x) == 2) & F.get(x, F.lit(1))["_end"])
+    whole = F.filter(F.array(items), lambda x: (F.size(x) == 2) & (F.get(x, F.lit(1))["_end"] == mark))
     return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 

@@ -42,6 +42,7 @@ from geomatch.functions.geo import (
 
 _CELL = "_jcell"
 _BUCKET = "_jbucket"
+_PART = "_jpart"
 
 
 class BandGrid:
@@ -150,6 +151,7 @@ def radius_join(
     cell_m: float | None = None,
     bucket_ms: int | None = None,
     distance_col: str = "distance_m",
+    spread: int = 1,
 ) -> DataFrame:
     """Pairs (left row, right row) with ``-before <= right.ts - left.ts <= after``
     (milliseconds, both ends closed) and great-circle distance ``<= radius_m``.
@@ -157,7 +159,10 @@ def radius_join(
     Columns of both sides are kept and must not collide (prefix them first);
     ``distance_col`` is added. ``on`` lists extra (left, right) equality keys.
     Rows with a null point or time are in no pair. ``cell_m`` and
-    ``bucket_ms`` only tune the plan: results never depend on them.
+    ``bucket_ms`` only tune the plan: results never depend on them. Nor do they
+    on ``spread``, which deals the right rows of every cell and bucket to so many
+    tasks and copies the left ones to each. It is meant for streams, where
+    adaptive execution can't split a busy cell.
     """
     cell_m = cell_m or default_cell_m(radius_m)
     bucket_ms = int(bucket_ms or max(1, before_ms + after_ms))
@@ -180,10 +185,15 @@ def radius_join(
     )
     dist = haversine_m(llon, llat, rlon, rlat)
     cond = [F.col(_CELL) == F.col(_CELL + "_r"), F.col(_BUCKET) == F.col(_BUCKET + "_r")]
+    if spread > 1:
+        lk = lk.withColumn(_PART, F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+        rk = rk.withColumn(_PART + "_r", F.pmod(F.hash(right_ts, *right_point), F.lit(spread)))
+        cond.append(F.col(_PART) == F.col(_PART + "_r"))
     cond += [F.col(a) == F.col(b) for a, b in on]
     cond += _within(left_ts, right_ts, before_ms, after_ms) + [dist <= float(radius_m)]
     joined = lk.join(rk, on=cond, how="inner")
-    return joined.drop(_CELL, _BUCKET, _CELL + "_r", _BUCKET + "_r").withColumn(distance_col, dist)
+    keys = [c + side for c in (_CELL, _BUCKET, _PART) for side in ("", "_r")]
+    return joined.drop(*keys).withColumn(distance_col, dist)
 
 
 def interval_join(

@@ -42,6 +42,9 @@ def live_candidates(matches: DataFrame, ttl_ms: int = DEFAULT_TTL_MS, as_of=None
     A match counts while ``match_ts <= person_ts + ttl``. With ``as_of`` (a
     timestamp literal or string), only requests open at that instant
     (``person_ts <= as_of <= person_ts + ttl``) and matches known by then.
+    Among matches of equal ping time the later ping counts, by ``taxi_partition``
+    and ``taxi_offset``, then the later copy of the request, by
+    ``person_partition`` and ``person_offset``; ``matches`` has all four columns.
     """
     person_ms = F.unix_millis(F.col("person_ts"))
     match_ms = F.unix_millis(F.col("match_ts"))

@@ -46,13 +46,14 @@ def test_position_reasons(spark):
         (0, 14, ping(U, "[181,48.8]")),
         (0, 15, '{"id":{"id":"%s"},"position":{"type":"point","coordinates":[2.5,48.8]}}' % U),
         (0, 16, "{}"),
+        (0, 17, ping(U, "[2.5,48.8]") + ',{"_end":true}] and more'),
         (0, 1, ping(U, "[2.5,48.8]")),
     ]
     got = {r["offset"]: r["reason"] for r in classify_positions(envelope(spark, cases)).collect()}
     assert got == {
         1: "ok", 2: "null_value", 3: "bad_json", 4: "bad_json", 5: "bad_id", 6: "bad_position",
         7: "bad_position", 8: "bad_position", 9: "bad_position", 10: "ok", 11: "ok", 12: "bad_id",
-        13: "bad_position", 14: "bad_position", 15: "bad_position", 16: "bad_id",
+        13: "bad_position", 14: "bad_position", 15: "bad_position", 16: "bad_id", 17: "bad_json",
     }
     typed = ingest_positions(envelope(spark, cases)).orderBy("offset").collect()
     assert [r["offset"] for r in typed] == [1, 10, 11]

@@ -84,13 +84,15 @@ def test_lateness_bands_equal_brute_force(spark):
 
 
 def test_live_candidates_ties_and_ttl(spark):
-    m = [("p", "t", T0, T0 + dt.timedelta(seconds=10), 1.0, 1.0, 5.0, T0 + dt.timedelta(seconds=10), 0, 3),
-         ("p", "t", T0, T0 + dt.timedelta(seconds=10), 2.0, 2.0, 6.0, T0 + dt.timedelta(seconds=10), 1, 1),
-         ("p", "t", T0, T0 + dt.timedelta(seconds=16), 3.0, 3.0, 7.0, T0 + dt.timedelta(seconds=16), 1, 2)]
+    m = [("p", "t", T0, T0 + dt.timedelta(seconds=10), 1.0, 1.0, 5.0, T0 + dt.timedelta(seconds=10), 0, 3, 0, 1),
+         ("p", "t", T0, T0 + dt.timedelta(seconds=10), 2.0, 2.0, 6.0, T0 + dt.timedelta(seconds=10), 1, 1, 0, 1),
+         # The request was sent twice and both copies matched this ping: the later copy counts.
+         ("p", "t", T0 - dt.timedelta(seconds=1), T0 + dt.timedelta(seconds=10), 4.0, 4.0, 6.0, T0 + dt.timedelta(seconds=10), 1, 1, 0, 2),
+         ("p", "t", T0, T0 + dt.timedelta(seconds=16), 3.0, 3.0, 7.0, T0 + dt.timedelta(seconds=16), 1, 2, 0, 1)]
     df = spark.createDataFrame(m, "person_id string, taxi_id string, person_ts timestamp, taxi_ts timestamp, "
                                   "taxi_lon double, taxi_lat double, distance_m double, match_ts timestamp, "
-                                  "taxi_partition int, taxi_offset bigint")
-    assert [r["taxi_lon"] for r in views.live_candidates(df).collect()] == [2.0]
+                                  "taxi_partition int, taxi_offset bigint, person_partition int, person_offset bigint")
+    assert [r["taxi_lon"] for r in views.live_candidates(df).collect()] == [4.0]
     as_of = views.live_candidates(df, as_of=T0 + dt.timedelta(seconds=5)).collect()
     assert as_of == []
 
@@ -98,14 +100,14 @@ def test_live_candidates_ties_and_ttl(spark):
 def test_live_candidates_as_of_keeps_known_matches_of_open_requests(spark):
     sec = lambda s: T0 + dt.timedelta(seconds=s)
     # Request p opens at T0, q at T0 + 20 s; the instant is T0 + 12 s.
-    m = [("p", "t", sec(0), sec(4), 1.0, 1.0, 5.0, sec(4), 0, 1),
-         ("p", "t", sec(0), sec(9), 2.0, 2.0, 6.0, sec(9), 0, 2),
-         ("p", "t", sec(0), sec(13), 3.0, 3.0, 7.0, sec(13), 0, 3),
-         ("p", "u", sec(0), sec(12), 4.0, 4.0, 8.0, sec(12), 0, 4),
-         ("q", "t", sec(20), sec(21), 5.0, 5.0, 9.0, sec(21), 0, 5)]
+    m = [("p", "t", sec(0), sec(4), 1.0, 1.0, 5.0, sec(4), 0, 1, 0, 1),
+         ("p", "t", sec(0), sec(9), 2.0, 2.0, 6.0, sec(9), 0, 2, 0, 1),
+         ("p", "t", sec(0), sec(13), 3.0, 3.0, 7.0, sec(13), 0, 3, 0, 1),
+         ("p", "u", sec(0), sec(12), 4.0, 4.0, 8.0, sec(12), 0, 4, 0, 1),
+         ("q", "t", sec(20), sec(21), 5.0, 5.0, 9.0, sec(21), 0, 5, 0, 2)]
     df = spark.createDataFrame(m, "person_id string, taxi_id string, person_ts timestamp, taxi_ts timestamp, "
                                   "taxi_lon double, taxi_lat double, distance_m double, match_ts timestamp, "
-                                  "taxi_partition int, taxi_offset bigint")
+                                  "taxi_partition int, taxi_offset bigint, person_partition int, person_offset bigint")
     got = sorted((r["person_id"], r["taxi_id"], r["taxi_lon"])
                  for r in views.live_candidates(df, as_of=sec(12)).collect())
     assert got == [("p", "t", 2.0), ("p", "u", 4.0)]
