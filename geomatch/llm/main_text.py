@@ -3,9 +3,9 @@
 A page becomes a flat list of text blocks. A decision tree, trained on the small
 labelled table below, keeps a block or drops it by its number of words, the share
 of them inside links, the same of the blocks before and after it, and whether the
-markup around it names it as content or as something beside the content. Markup is
-a hint: many names tell a topic or a layout too, and if hardly any text stands
-outside the elements so named, they are frames of the page and not asides.
+markup around it names it as content or as something beside the content. Some names
+tell a topic or a layout too: an element so named that wraps the content is a frame of
+the page, and one beside or inside the content stands apart from it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geomatch.session import table_path
 
-# Blocks of made-up pages: place (1 content, -2 beside it, -1 perhaps beside it, 0 unsaid), words, link share, words and link
+# Blocks of made-up pages: place (1 content, -1 beside it, 0 unsaid), words, link share, words and link
 # share of the block before and of the one after, and 1 if the block is main text.
 LABELLED = """
 1 9 0 4 1 60 0 1
@@ -42,32 +42,32 @@ LABELLED = """
 1 40 0 25 0.6 1 1 1
 1 7 1 8 1 9 1 1
 1 11 0 2 1 30 1 1
--2 5 1 0 0 6 1 0
--2 40 0 3 1 80 0 0
--2 70 0 60 0 55 0 0
--2 12 0 6 1 9 0 0
--2 20 0.4 50 0 2 0 0
--2 3 0 90 0 1 0 0
--2 120 0.02 45 0 30 0 0
--2 15 0 30 0 0 0 0
--2 2 1 2 1 2 1 0
--2 8 0.5 0 0 12 0 0
--1 60 0 5 0 45 0 1
--1 45 0.05 60 0 3 0 1
--1 30 0 45 0.05 80 0 1
--1 150 0.1 12 0 9 0.9 1
--1 26 0 0 0 0 0 1
--1 70 0.2 3 1 6 1 1
--1 35 0 70 0 2 1 1
--1 90 0 8 0 12 0 1
--1 5 0 60 0 70 0 0
+-1 5 1 0 0 6 1 0
+-1 40 0 3 1 80 0 0
+-1 70 0 60 0 55 0 0
 -1 12 0 6 1 9 0 0
--1 18 0 40 0 55 0 0
--1 3 1 4 1 2 1 0
--1 9 0.4 50 0 2 0 0
+-1 20 0.4 50 0 2 0 0
+-1 3 0 90 0 1 0 0
+-1 120 0.02 45 0 30 0 0
 -1 15 0 30 0 0 0 0
--1 30 0.7 12 0.5 20 0.8 0
--1 60 0.8 3 1 30 0.6 0
+-1 2 1 2 1 2 1 0
+-1 8 0.5 0 0 12 0 0
+0 60 0 5 0 45 0 1
+0 45 0.05 60 0 3 0 1
+0 30 0 45 0.05 80 0 1
+0 150 0.1 12 0 9 0.9 1
+0 26 0 0 0 0 0 1
+0 70 0.2 3 1 6 1 1
+0 35 0 70 0 2 1 1
+0 90 0 8 0 12 0 1
+0 5 0 60 0 70 0 0
+0 12 0 6 1 9 0 0
+0 18 0 40 0 55 0 0
+0 3 1 4 1 2 1 0
+0 9 0.4 50 0 2 0 0
+0 15 0 30 0 0 0 0
+0 30 0.7 12 0.5 20 0.8 0
+0 60 0.8 3 1 30 0.6 0
 0 1 1 0 0 1 1 0
 0 2 1 1 1 3 1 0
 0 3 1 2 1 8 0 0
@@ -103,14 +103,14 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre search section summary table tbody td tfoot "
     "th thead title tr ul".split()
 )
-HIDDEN = frozenset("head script style template noscript svg select textarea button iframe object".split())
+HIDDEN = frozenset("head title script style template noscript svg select textarea button iframe object".split())
 ASIDE_TAGS = frozenset("nav footer aside dialog menu search".split())
 ASIDE_NAMES = frozenset(
     "nav navbar navigation breadcrumb breadcrumbs footer aside related recommended ad ads advert adverts advertisement "
     "advertising sponsor sponsored cookie cookies consent gdpr newsletter subscribe subscription signup login share sharing "
     "comment comments disqus reply replies respond pagination pager copyright skip toolbar".split()
 )
-# These also stand around a whole page, or name its topic or layout.
+# These may also stand around the whole content, or name its topic or layout.
 VAGUE_TAGS = frozenset("form fieldset".split())
 VAGUE_NAMES = frozenset(
     "menu sidebar widget promo promotion notice notices alert banner popup modal overlay social form search tags legal disclaimer "
@@ -122,8 +122,10 @@ CLOSED_WHOLE = frozenset("aside sidebar widget".split())
 CONTENT_NAMES = frozenset("article content post entry story main".split())
 # Classes that tell what a text is about, or what a page has or lacks, and not what the element is.
 TELLING = re.compile(r"(category|tag|topic|has|with|no|without)[-_]|(comments?|sidebar)[-_](open|closed|none|off)$")
-# With fewer words of plain text outside, marked elements hold the page.
-LEAST_OUTSIDE = 20
+# What may stand in a page's head. Anything else ends it, closed or not.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+# A frame of a page that marks no content holds this share of its plain blocks and of their words.
+FRAME = 0.8
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -131,7 +133,14 @@ class Block(NamedTuple):
     text: str
     words: int
     links: float
-    place: int
+    place: int  # first the number of the marked element around it
+
+
+class Marked(NamedTuple):
+    """An element whose name says what it holds: ``article`` and ``content``, ``aside``, ``closed`` (an aside for good), ``vague``."""
+
+    parent: int
+    kind: str
 
 
 class Blocks(HTMLParser):
@@ -143,14 +152,24 @@ class Blocks(HTMLParser):
         self.parts: list[str] = []
         self.linked = 0
         self.link = False
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # element, place, closed to articles
+        self.marked = [Marked(0, "page")]
+        self.open: list[tuple[str, int]] = [("", 0)]  # element, marked element around its text
+        self.hidden = 0
 
     def end_block(self) -> None:
         if words := "".join(self.parts).split():
             self.found.append(Block(" ".join(words), len(words), min(1.0, self.linked / len(words)), self.open[-1][1]))
         self.parts, self.linked = [], 0
 
+    def close_to(self, place: int) -> None:
+        self.hidden -= sum(tag in HIDDEN for tag, _ in self.open[place:])
+        del self.open[place:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden and tag not in IN_HEAD:
+            heads = [i for i, (name, _) in enumerate(self.open) if name == "head"]
+            if heads:
+                self.close_to(heads[0])
         if tag == "a":
             self.link = True
         elif tag == "br":
@@ -161,21 +180,30 @@ class Blocks(HTMLParser):
         self.link = False
         if tag == "p":
             return
-        _, place, closed = self.open[-1]
+        around = self.open[-1][1]
         said = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split() if tag not in ("body", "html") else []
         whole = {tag, *(name for name in said if not TELLING.match(name))}
         names = {part for name in whole for part in re.split(r"[^a-z]+", name)}
-        if names & CLOSED or whole & CLOSED_WHOLE:
-            place, closed = -2, True
-        elif not closed and (tag in ("article", "main") or place > -2 and whole & CONTENT_NAMES):
-            place = 1
+        kind = ""
+        if names & CLOSED or whole & CLOSED_WHOLE and tag not in ("article", "main"):
+            kind = "closed"
+        elif tag in ("article", "main"):
+            kind = "article"
+        elif whole & CONTENT_NAMES:
+            kind = "content"
         elif names & ASIDE_NAMES or tag in ASIDE_TAGS:
-            place = -2
-        elif names & VAGUE_NAMES and not (place == 1 and names & {"header", "masthead"}) or tag in VAGUE_TAGS:
-            place = min(place, -1)
-        elif place > -2 and names & CONTENT_NAMES:
-            place = 1
-        self.open.append((tag, place, closed))
+            kind = "aside"
+        elif names & {"header", "masthead"}:
+            kind = "header"
+        elif names & VAGUE_NAMES or tag in VAGUE_TAGS:
+            kind = "vague"
+        elif names & CONTENT_NAMES:
+            kind = "content"
+        if kind:
+            self.marked.append(Marked(around, kind))
+            around = len(self.marked) - 1
+        self.hidden += tag in HIDDEN
+        self.open.append((tag, around))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -184,16 +212,50 @@ class Blocks(HTMLParser):
             self.end_block()
             for i in range(len(self.open) - 1, 0, -1):
                 if self.open[i][0] == tag:
-                    del self.open[i:]
+                    self.close_to(i)
                     break
 
     def handle_data(self, data: str) -> None:
-        if self.open[-1][0] not in HIDDEN:
+        if not self.hidden:
             self.parts.append(data)
             if self.link:
                 self.linked += len(data.split())
 
 
+def frames(marked: list[Marked], blocks: list[Block]) -> list[bool]:
+    """Which elements wrap the content: more than half of what is marked as such or, if nothing is, nearly all plain text."""
+    own = np.zeros((len(marked), 2))  # plain blocks and their words
+    for block in blocks:
+        own[block.place] += (1, block.words) if block.links < 0.3 else (0, 0)
+    content = np.zeros(len(marked))
+    # An element comes after the one around it, so its sums are complete when it is reached from the end.
+    for i in range(len(marked) - 1, 0, -1):
+        parent, kind = marked[i]
+        if kind in ("aside", "closed"):
+            continue
+        own[parent] += own[i]
+        content[parent] += max(own[i][1], 1) if kind in ("article", "content") else content[i]
+    if content[0]:
+        return (content > content[0] / 2).tolist()
+    return (own >= FRAME * np.maximum(own[0], 1)).all(axis=1).tolist()
+
+
+def placed(marked: list[Marked], blocks: list[Block]) -> list[Block]:
+    """The blocks with their place: 1 in the content, -1 beside it, 0 unsaid."""
+    places, closed = [0], [False]
+    for (parent, kind), frame in zip(marked[1:], frames(marked, blocks)[1:], strict=True):
+        place, shut = places[parent], closed[parent] or kind == "closed"
+        if shut or kind == "aside":
+            place = -1
+        elif kind == "article" or kind == "content" and place >= 0:
+            place = 1
+        elif kind == "vague" and not frame or kind == "header" and not frame and place < 1:
+            place = -1
+        places.append(place)
+        closed.append(shut)
+    return [block._replace(place=places[block.place]) for block in blocks]
+
+
 class Split(NamedTuple):
     feature: int
     limit: float
@@ -231,14 +293,6 @@ def is_main(tree: Split | float, features: tuple[float, ...]) -> bool:
     return tree >= 0.5
 
 
-def placed(blocks: list[Block]) -> list[Block]:
-    """The blocks, with a milder place for marked ones if hardly any text stands outside them."""
-    for mark, milder in ((-1, 0), (-2, -1)):
-        if sum(b.words for b in blocks if b.place > mark and b.links < 0.3) < LEAST_OUTSIDE:
-            blocks = [b._replace(place=milder) if b.place == mark else b for b in blocks]
-    return blocks
-
-
 def main_text(html: str | None, tree: Split | float | None = None) -> str:
     """The blocks of a page that the tree keeps, in page order, joined by spaces."""
     parser = Blocks()
@@ -246,7 +300,7 @@ def main_text(html: str | None, tree: Split | float | None = None) -> str:
     parser.close()
     parser.end_block()
     tree = default_tree() if tree is None else tree
-    around = [Block("", 0, 0.0, 0), *placed(parser.found), Block("", 0, 0.0, 0)]
+    around = [Block("", 0, 0.0, 0), *placed(parser.marked, parser.found), Block("", 0, 0.0, 0)]
     return " ".join(
         b.text
         for a, b, c in zip(around, around[1:], around[2:], strict=False)

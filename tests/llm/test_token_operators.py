@@ -106,8 +106,31 @@ def test_names_of_topics_and_layouts_do_not_hide_the_text():
         f'{nav}<div class="page-widget">{plain}</div>{comments}{footer}',
     ]
     assert [main_text.main_text(page) for page in pages] == [f"The title {long[0]} {long[1]}"] * len(pages)
-    notice = f"{nav}<article>{story}<div class=notice>{long[2]}</div><form>Sign up here</form></article>{footer}"
-    assert main_text.main_text(notice) == f"The title {' '.join(long)}"
+
+
+def test_only_the_article_is_kept():
+    long = " ".join(f"z{i}" for i in range(40))
+    story = f"The title {' '.join(f'a{i}' for i in range(50))} {' '.join(f'b{i}' for i in range(50))}"
+    first, second = story[10:].split(" b0", 1)
+    article = f"<article><h1>The title</h1><p>{first}</p><p>b0{second}</p></article>"
+    plain = f"<div>The title</div><div>{first}</div><div>b0{second}</div>"
+    names = "notice promo banner disclaimer left-sidebar site-header widget popup".split()
+    beside = [f"<div class={name}>{long}</div>" for name in names] + [f"<{tag}><p>{long}</p></{tag}>" for tag in ("header", "form", "footer", "aside")]
+    for part in beside:
+        assert main_text.main_text(f"<html><body>{part}{article}</body></html>") == story
+        assert main_text.main_text(f"<body>{article}{part}") == story
+        assert main_text.main_text(plain + part) == story
+    assert main_text.main_text(article.replace("<p>b0", f"<div class=notice>{long}</div><form>{long}</form><p>b0")) == story
+    # However short the article is.
+    footer, comments = f"<footer>{long}</footer>", f"<div id=comments><p>{long}</p></div>"
+    assert main_text.main_text(f"<article>Three words only</article>{footer}{comments}<div class=notice>{long}</div>") == "Three words only"
+
+
+def test_hidden_elements_hide_all_they_hold():
+    long = " ".join(f"a{i}" for i in range(40))
+    page = f"<head><title>{long}</title></head><article><h1>{long}</h1><noscript><div><p>{long}</p></div></noscript><select><option>{long}</select></article>"
+    assert main_text.main_text(page) == main_text.main_text(page.replace("</head>", "")) == long
+    assert main_text.main_text(f"<title>{long}</title><p>{long}</p>") == long
 
 
 def test_tree_tells_unmarked_blocks_apart():
