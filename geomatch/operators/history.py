@@ -19,6 +19,8 @@ Distance searches add a bounding-box test before the haversine.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,12 +52,12 @@ def with_day(history: DataFrame) -> DataFrame:
     return history.withColumn("day", utc_day_of_ms(F.col("ts_ms")))
 
 
-def to_store(history: DataFrame) -> DataFrame:
-    """Rows as the history table stores them.
+def to_store(history: DataFrame, *more: str) -> DataFrame:
+    """Rows as the history table stores them, with the columns in ``more``.
 
     An empty and a null key share a partition, so ``null_key`` tells them apart.
     """
-    return with_day(history.select(*HISTORY_COLUMNS)).withColumn("null_key", F.col("key").isNull())
+    return with_day(history.select(*HISTORY_COLUMNS, *more)).withColumn("null_key", F.col("key").isNull())
 
 
 def append_history(history: DataFrame, path: str) -> None:
@@ -71,9 +73,10 @@ def append_history(history: DataFrame, path: str) -> None:
      .write.mode("append").partitionBy("day", "key").parquet(path))
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The history table with its day, and ``key_partition``, by which lookups skip other keys' partitions."""
-    stored = spark.read.schema(f"{HISTORY_DDL}, null_key boolean, day date").parquet(path)
+def read_history(spark: SparkSession, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    """The history table, or only some ``folders`` of it, with its day, and ``key_partition``, by which lookups skip other keys' partitions."""
+    reader = spark.read.schema(f"{HISTORY_DDL}, null_key boolean, day date").option("basePath", path)
+    stored = reader.parquet(*(f"{path}/{folder}" for folder in folders) if folders else [path])
     part = F.coalesce("key", F.lit(""))
     return stored.select(F.when(~F.col("null_key"), part).alias("key"), *HISTORY_COLUMNS[1:], "day", part.alias("key_partition"))
 
@@ -107,7 +110,8 @@ def _keyed(history: DataFrame, probes: DataFrame, hour_ms: int, cell_m: float |
     """
     p = probes.where(F.col("t_from_ms") <= F.col("t_to_ms")).withColumn("_t", _time_level(hour_ms))
     p = p.withColumn("_c", _cell_level(F.col("_prad"), cell_m) if cell_m else F.lit(0))
-    used = p.agg(F.min("t_from_ms").alias("lo"), F.max("t_to_ms").alias("hi"), F.collect_set(F.struct("_t", "_c")).alias("levels")).first()
+    bounds = _outer_box() if "_prad" in p.columns else []
+    used = p.agg(F.min("t_from_ms").alias("lo"), F.max("t_to_ms").alias("hi"), F.collect_set(F.struct("_t", "_c")).alias("levels"), *bounds).first()
 
     def on_grid(at: Column, everywhere: Column) -> Column:
         return F.when(F.col("_c") < CELL_LEVELS, at).otherwise(everywhere) if cell_m else everywhere
@@ -127,6 +131,9 @@ def _keyed(history: DataFrame, probes: DataFrame, hour_ms: int, cell_m: float |
     if "day" in h.columns and used.levels:
         lo, hi = (utc_day_of_ms(F.lit(min(max(t, FIRST_MS), LAST_MS))) for t in (used.lo, used.hi))
         h = h.where(F.col("day").between(lo, hi))
+    if bounds and used.south is not None:
+        # Files of a merged history are ordered in space, so these bounds skip most of what no circle touches.
+        h = h.where(F.col("lat").between(used.south, used.north) & F.col("lon").between(used.west, used.east))
     levels = F.array(*(F.struct(F.lit(t).alias("_t"), F.lit(c).alias("_c")) for t, c in sorted(used.levels) or [(0, 0)]))
     h = h.select("*", F.inline(levels)).withColumns(of_level)
     cell = on_grid(grid.cell(F.col("lon"), F.col("lat")), zero)
@@ -134,6 +141,18 @@ def _keyed(history: DataFrame, probes: DataFrame, hour_ms: int, cell_m: float |
     return h.drop("_t", "_c", *of_level), p
 
 
+def _outer_box() -> list[Column]:
+    """The box around the circles of all probes; all longitudes if one crosses the antimeridian or reaches a pole."""
+    lon, lat, radius = F.col("_plon"), F.col("_plat"), F.col("_prad")
+    high = F.degrees(radius / EARTH_RADIUS_M) + 1e-6
+    wide = lon_half_width_deg(lat, radius) + 1e-6
+    around = reaches_pole(lat, radius) | (F.abs(lon) + wide > 180.0)
+    return [
+        F.min(lat - high).alias("south"), F.max(lat + high).alias("north"),
+        F.min(F.when(around, -180.0).otherwise(lon - wide)).alias("west"), F.max(F.when(around, 180.0).otherwise(lon + wide)).alias("east"),
+    ]
+
+
 def _same_key(history: DataFrame) -> list[Column]:
     own = [F.col("_pkey") == F.col("key")]
     return [*own, F.col("_pkey") == F.col("key_partition")] if "key_partition" in history.columns else own

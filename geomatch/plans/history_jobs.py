@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomatch.functions.geo import utc_day, with_geohash
-from geomatch.operators import history
+from geomatch.operators import history, merged_history
 from geomatch.plans.common import feed, table
 from geomatch.session import RunDir
 from geomatch.sources.feeds import CLASSIFIERS, one_per_offset
@@ -30,6 +30,22 @@ def append_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read_history(spark, path).select(*history.HISTORY_COLUMNS, "day")
 
 
+def compact_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the location log in ten runs, merge the many small files, and report every day's rows and files."""
+    path, log = RunDir(spark, "compact_history").path("history"), location_log(spark, data_dir)
+    for digit in range(10):
+        merged_history.add_rows(log.where(F.pmod("ts_ms", F.lit(10)) == digit), path)
+    files = lambda rows, name: rows.groupBy("day").agg(F.count_distinct("_metadata.file_path").alias(name))
+    before = files(merged_history.read_merged(spark, path), "files_before")
+    merged_history.merge_files(spark, path)
+    merged = merged_history.read_merged(spark, path)
+    counts = merged.groupBy("day").agg(
+        F.count("*").alias("stored_rows"), F.count_if(F.col("lon").isNotNull() & F.col("lat").isNotNull()).alias("with_point"),
+        F.count_distinct("key").alias("keys"),
+    )
+    return counts.join(before, "day").join(files(merged, "files_after"), "day")
+
+
 ARCHIVE_DDL = (
     "kind string, ts_ms bigint, value string, lon double, lat double, partition int, offset bigint, "
     "day date, key string"
