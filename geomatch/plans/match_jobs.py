@@ -17,14 +17,14 @@ from geomatch.operators.matching import (
     match_in_buffer,
     match_nearby,
 )
+from geomatch.operators.nearest import nearest_pings
 from geomatch.plans.common import archived_matches, matches, positions, requests, stored_feed
 from geomatch.plans.feed_jobs import BadInputError
-from geomatch.session import RunDir, checkpoint_root
+from geomatch.session import RunDir
 from geomatch.sources import messages
 
-# Ceiling of the widening nearest-taxi search, and the radii it tries in turn.
+# How far the nearest taxi may be.
 NEAREST_MAX_M = 50_000.0
-NEAREST_STEPS_M = (10_000.0, 50_000.0)
 
 # Instant at which the rider map is shown by the as-of view.
 AS_OF_DEFAULT = "2026-05-10T12:00:00Z"
@@ -144,54 +144,16 @@ def nearest_taxi_per_request_job(spark: SparkSession, data_dir: str) -> DataFram
     return views.nearest_taxi_per_request(matches(spark, data_dir))
 
 
-def nearest_taxi_expanding(unmatched: DataFrame, pings: DataFrame,
-                           steps_m: tuple[float, ...] = NEAREST_STEPS_M) -> DataFrame:
-    """Nearest ping in the match window for each request, widening the radius step by step.
-
-    Requests answered within a step's radius have their true nearest (every
-    ping within that radius was compared); the rest go on to the next step.
-    Each step is one distributed join; only the step count is fixed. A
-    step's answers are checkpointed (to the session's shared checkpoint
-    folder) before the next step, so they are computed once and the next
-    step's plan does not repeat the earlier joins.
-    """
-    checkpoint_root(unmatched.sparkSession)
-    people = as_people(unmatched)
-    taxis = as_taxis(pings)
-    found = None
-    remaining = people
-    for radius in steps_m:
-        pairs = radius_join(
-            remaining, taxis, radius_m=radius, before_ms=MATCH_BEFORE_MS, after_ms=MATCH_AFTER_MS,
-            left_point=("person_lon", "person_lat"), right_point=("taxi_lon", "taxi_lat"),
-            left_ts="person_ts", right_ts="taxi_ts",
-        )
-        best = views.least_by(
-            pairs,
-            ["person_partition", "person_offset"],
-            ["distance_m", "taxi_ts", "taxi_id", "taxi_partition", "taxi_offset"],
-            ["person_partition", "person_offset", "person_id", "taxi_id", "taxi_ts", "distance_m"],
-        )
-        if radius != steps_m[-1]:
-            best = best.checkpoint()
-        found = best if found is None else found.unionByName(best)
-        remaining = remaining.join(
-            best.select("person_partition", "person_offset"), ["person_partition", "person_offset"], "left_anti"
-        )
-    return found.select(
-        F.col("person_partition").alias("partition"), F.col("person_offset").alias("offset"),
-        "person_id", "taxi_id", "taxi_ts", "distance_m",
-    )
-
-
 def nearest_taxi_expanding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest ping up to 50 km for requests with no match; both feeds decoded once and stored."""
     run = RunDir(spark, "nearest_taxi_expanding")
     req = stored_feed(spark, data_dir, "request_feed", run.path("requests")).valid
     pos = stored_feed(spark, data_dir, "position_feed", run.path("positions")).valid
-    # Stored, so that the match join runs once and not again for each step.
+    # Stored, so that the match join runs once and not again for each level of the search.
     views.unmatched_requests(req, match_nearby(req, pos)).write.parquet(run.path("unmatched"))
-    return nearest_taxi_expanding(spark.read.parquet(run.path("unmatched")), pos)
+    people = as_people(spark.read.parquet(run.path("unmatched")))
+    found = nearest_pings(people, as_taxis(pos), NEAREST_MAX_M, MATCH_BEFORE_MS, MATCH_AFTER_MS)
+    return found.withColumnsRenamed({"person_partition": "partition", "person_offset": "offset"})
 
 
 def matches_per_cell_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
