@@ -26,8 +26,8 @@ NON_FINITE = r"NaN|[-+]?INF|[-+]?Infinity"
 NON_FINITE_COORDINATE = rf'("coordinates"\s*:\s*\[[^\[\]{{}}"]*?)(?:{NON_FINITE})'
 
 
-def raw_object(text: Column, *fields: str) -> Column:
-    """Parse a JSON object keeping each named field as raw JSON text.
+def whole_object(text: Column, fields: str) -> Column:
+    """Parse a JSON object with ``fields``, given as the inside of a ``struct<...>`` type; a field of another type is null.
 
     Null unless ``text`` is exactly one JSON object: not if it is truncated, an
     array, a bare value, in single quotes, or followed by anything else. The
@@ -35,14 +35,18 @@ def raw_object(text: Column, *fields: str) -> Column:
     array items; only if nothing follows it, the second is the end mark. The mark
     is a hash of the text, so no text can hold its own.
     """
-    schema = f"array<struct<{', '.join(f'`{f}`: string' for f in [*fields, '_end'])}>>"
     mark = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]'))
-    items = F.from_json(wrapped, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    items = F.from_json(wrapped, f"array<struct<{fields}, _end: string>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     whole = F.filter(F.array(items), lambda x: (F.size(x) == 2) & (F.get(x, F.lit(1))["_end"] == mark))
     return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
+def raw_object(text: Column, *fields: str) -> Column:
+    """The same, keeping each named field as raw JSON text."""
+    return whole_object(text, ", ".join(f"`{f}`: string" for f in fields))
+
+
 def is_json_object(parsed: Column) -> Column:
     """True when a ``raw_object`` result came from a well-formed JSON object."""
     return parsed.isNotNull()

@@ -33,6 +33,7 @@ from geomatch.functions.jsonfields import (
     parse_point,
     point_fields,
     raw_object,
+    whole_object,
     uuid_text,
 )
 
@@ -126,10 +127,16 @@ def _envelope(env: DataFrame) -> DataFrame:
     )
 
 
+def _one_point(env: DataFrame, entity: str) -> DataFrame:
+    """Messages with one id and one point, read by a single parse."""
+    fields = f"{entity}: {ENTITY}, position: struct<type: string, coordinates: array<double>>"
+    e = _envelope(env).withColumn("_top", whole_object(finite_coordinates(F.col("raw_value")), fields))
+    return e.withColumns({"_id": uuid_text(F.col(f"_top.{entity}.id")), "_pt": point_fields(F.col("_top.position"))})
+
+
 def classify_positions(env: DataFrame) -> DataFrame:
     """Every position message with its reason and decoded ping columns."""
-    e = _opened(env, f"id {ENTITY}, position {POINT}", "position")
-    e = _parsed(e, {"_id": "_shape.id.id"}, {"_pt": ("_shape.position", "_top.position")})
+    e = _one_point(env, "id")
     return _settled(
         e,
         "partition",
@@ -147,8 +154,7 @@ def classify_positions(env: DataFrame) -> DataFrame:
 
 def classify_requests(env: DataFrame) -> DataFrame:
     """Every request message with its reason and decoded request columns."""
-    e = _opened(env, f"personId {ENTITY}, position {POINT}", "position")
-    e = _parsed(e, {"_id": "_shape.personId.id"}, {"_pt": ("_shape.position", "_top.position")})
+    e = _one_point(env, "personId")
     return _settled(
         e,
         "partition",
