@@ -24,6 +24,7 @@ skew handling splits any key that stays large.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -143,8 +144,8 @@ def radius_join(
     radius_m: float,
     before_ms: int,
     after_ms: int,
-    left_point: tuple[str, str] = ("lon", "lat"),
-    right_point: tuple[str, str] = ("lon", "lat"),
+    left_point: tuple[str | Column, str | Column] = ("lon", "lat"),
+    right_point: tuple[str | Column, str | Column] = ("lon", "lat"),
     left_ts: str = "ts",
     right_ts: str = "ts",
     on: tuple[tuple[str, str], ...] = (),
@@ -152,12 +153,14 @@ def radius_join(
     bucket_ms: int | None = None,
     distance_col: str = "distance_m",
     spread: int = 1,
+    select: Sequence[str | Column] = (),
 ) -> DataFrame:
     """Pairs (left row, right row) with ``-before <= right.ts - left.ts <= after``
     (milliseconds, both ends closed) and great-circle distance ``<= radius_m``.
 
-    Columns of both sides are kept and must not collide (prefix them first);
-    ``distance_col`` is added. ``on`` lists extra (left, right) equality keys.
+    Points are given by column names or by expressions over their own side.
+    Columns of both sides are kept and must not collide (prefix them first), and
+    ``distance_col`` is added; ``select`` gives the pairs another shape. ``on`` lists extra (left, right) equality keys.
     Rows with a null point or time are in no pair. ``cell_m`` and
     ``bucket_ms`` only tune the plan: results never depend on them. Nor do they
     on ``spread``, which deals the right rows of every cell and bucket to so many
@@ -167,8 +170,7 @@ def radius_join(
     cell_m = cell_m or default_cell_m(radius_m)
     bucket_ms = int(bucket_ms or max(1, before_ms + after_ms))
     grid = BandGrid(cell_m)
-    llon, llat = F.col(left_point[0]), F.col(left_point[1])
-    rlon, rlat = F.col(right_point[0]), F.col(right_point[1])
+    llon, llat, rlon, rlat = (F.col(c) if isinstance(c, str) else c for c in (*left_point, *right_point))
     lts, rts = F.unix_millis(F.col(left_ts)), F.unix_millis(F.col(right_ts))
 
     lk = (
@@ -193,7 +195,8 @@ def radius_join(
     cond += _within(left_ts, right_ts, before_ms, after_ms) + [dist <= float(radius_m)]
     joined = lk.join(rk, on=cond, how="inner")
     keys = [c + side for c in (_CELL, _BUCKET, _PART) for side in ("", "_r")]
-    return joined.drop(*keys).withColumn(distance_col, dist)
+    pairs = joined.drop(*keys).withColumn(distance_col, dist)
+    return pairs.select(*select) if select else pairs
 
 
 def interval_join(

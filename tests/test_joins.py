@@ -93,3 +93,18 @@ def test_plan_has_no_cartesian_or_python(spark):
     plan = got._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_points_from_expressions_and_an_output_shape(spark):
+    from pyspark.sql import functions as F
+
+    left, right = points(21, 60), points(22, 60)
+    asked = spark.createDataFrame([(i, t, {"x": lon, "y": lat}) for i, t, lon, lat in left], "l long, lt timestamp, place struct<x: double, y: double>")
+    pings = spark.createDataFrame([(i, t, f"{lon!r};{lat!r}") for i, t, lon, lat in right], "r long, rt timestamp, said string")
+    part = lambda n: F.split("said", ";")[n].cast("double")
+    found = radius_join(
+        asked, pings, 4_000.0, 60_000, 60_000, (F.col("place.x"), F.col("place.y")), (part(0), part(1)), "lt", "rt",
+        spread=3, select=["l", "r", F.round("distance_m").alias("metres")],
+    )
+    assert found.columns == ["l", "r", "metres"]
+    assert {(r.l, r.r) for r in found.collect()} == brute(left, right, 4_000.0, 60_000, 60_000)
