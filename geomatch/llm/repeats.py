@@ -1,9 +1,10 @@
 """Removal of passages that occur more than once in a corpus.
 
 Every window of a fixed number of words gets a Rabin-Karp hash. Documents are
-dealt into slices; a slice sends its hashes, grouped into buckets, to where all
-equal ones meet and are counted, and gets back one bit per hash. Repeated windows
-that touch or overlap make up maximal intervals, whose words are removed.
+dealt into slices; a slice sends each of its distinct hashes once, grouped into
+buckets, to where equal ones of all slices meet, and gets back one bit per hash. So a
+passage costs no more than one hash per slice, however often it occurs. Repeated
+windows that touch or overlap make up maximal intervals, whose words are removed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ WINDOW = 35
 
 
 def count_windows(hashes: list[np.ndarray]) -> list[np.ndarray]:
-    """For each array, which of its hashes occur more than once in all of them."""
+    """For each array of distinct hashes, which of them occur in another one too."""
     together = np.concatenate(hashes)
     order = np.argsort(together)
     equal = together[order[1:]] == together[order[:-1]]
@@ -50,6 +51,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def hash_slice(key: tuple, table: pa.Table) -> pa.Table:
         hashes = np.concatenate([windows(words, window)[0] for _, words in word_runs(texts_of(in_order(table)))])
+        hashes = np.unique(hashes)
         order, starts = by_bucket(hashes, buckets)
         full = np.flatnonzero(np.diff(starts))
         packed = [hashes[order[starts[b] : starts[b + 1]]].tobytes() for b in full]
@@ -66,16 +68,18 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         texts = texts_of(table)
         runs = list(word_runs(texts))
         found = [windows(words, window) for _, words in runs]
-        hashes = np.concatenate([h for h, _ in found]) if found else np.zeros(0, np.uint64)
-        again = np.zeros(len(hashes), bool)
+        hashes, times = np.unique(np.concatenate([h for h, _ in found]) if found else np.zeros(0, np.uint64), return_counts=True)
+        again = times > 1
         order, starts = by_bucket(hashes, buckets)
         for bucket, bits in zip(marks["bucket"].to_pylist(), marks["again"].to_pylist(), strict=True):
             own = order[starts[bucket] : starts[bucket + 1]]
-            again[own] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own))
-        kept, n_words, n_removed, at = [], [], [], 0
-        for (row, words), (_, places) in zip(runs, found, strict=True):
-            repeated = places[again[at : at + len(places)]]
-            at += len(places)
+            again[own] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own)).astype(bool)
+        repeats = hashes[again]
+        kept, n_words, n_removed = [], [], []
+        for (row, words), (own_hashes, places) in zip(runs, found, strict=True):
+            near = np.searchsorted(repeats, own_hashes)
+            near[near == len(repeats)] = 0
+            repeated = places[repeats[near] == own_hashes] if len(repeats) else places[:0]
             change = np.zeros(len(words.hashes) + 1, np.int64)
             np.add.at(change, repeated, 1)
             np.add.at(change, repeated + window, -1)
