@@ -18,6 +18,8 @@ from geomatch.session import table_path
 CELL_BITS = 6
 BLOCK = 8192
 READ = 64
+# Queries whose bounds are held at once; a full block's take 50 MB.
+TOGETHER = 256
 
 
 class ApproximationFile:
@@ -39,7 +41,9 @@ class ApproximationFile:
     def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[int, int, int]]:
         """(query, vector, score) of each query's k best vectors, ties to smaller ids; its own id is left out."""
         found = []
-        for query_id, query, low, high in zip(query_ids, queries, *self.bounds(queries), strict=True):
+        groups = (queries[at : at + TOGETHER] for at in range(0, len(queries), TOGETHER))
+        bounds = (pair for group in groups for pair in zip(*self.bounds(group), strict=True))
+        for query_id, query, (low, high) in zip(query_ids, queries, bounds, strict=True):
             others = self.ids != query_id
             low = low[others]
             least = np.partition(low, -k)[-k] if len(low) > k else -np.inf

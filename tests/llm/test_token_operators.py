@@ -138,7 +138,8 @@ def test_tree_tells_unmarked_blocks_apart():
     assert np.mean(right) > 0.95
 
 
-def test_nearest_vectors_equal_all_scores(spark):
+def test_nearest_vectors_equal_all_scores(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "TOGETHER", 4)  # several groups of queries
     chance = np.random.default_rng(3)
     vectors = [(i, chance.integers(-2, 3, 6).astype(float).tolist()) for i in range(300)]
     odd = [(300, None), (None, [1.0] * 6), (301, [None] * 6), (302, [float("nan")] * 6), (303, [1.0, 2.0]), (50, [2.0] * 6)]
