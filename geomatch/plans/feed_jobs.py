@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geomatch.functions.geo import BUFFER_RADIUS_M
 from geomatch.operators import cells, reports, sequences, views
+from geomatch.operators.release import weekly_request_areas
 from geomatch.plans.common import feed, positions, requests, stored_feed, table
 from geomatch.session import RunDir
 from geomatch.sources import feeds, messages, posts
@@ -192,3 +193,8 @@ def taxi_distance_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxi_dwell_per_cell_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxi time per cell and hour from consecutive pings, gaps over five minutes left out."""
     return sequences.taxi_dwell_per_cell_hour(positions(spark, data_dir))
+
+
+def release_request_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly ride demand per area for open data, each figure from ten riders at least."""
+    return weekly_request_areas(requests(spark, data_dir))

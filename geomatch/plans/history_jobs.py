@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geomatch.functions.geo import utc_day, with_geohash
 from geomatch.operators import history, merged_history
+from geomatch.operators.rematch import rematch_history
 from geomatch.plans.common import feed, table
 from geomatch.session import RunDir
 from geomatch.sources.feeds import CLASSIFIERS, one_per_offset
@@ -141,3 +142,8 @@ def lookup_radius_all_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_probe_hit_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.probe_hit_counts(location_log(spark, data_dir), probes(spark, data_dir))
+
+
+def rematch_from_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's matches rebuilt from the stored location history alone."""
+    return rematch_history(location_log(spark, data_dir))

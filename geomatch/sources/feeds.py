@@ -20,6 +20,7 @@ ignored. Ids are returned in lower case.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,15 +111,16 @@ def _parsed(e: DataFrame, ids: dict, points: dict) -> DataFrame:
     return e.withColumns({n: point_fields(F.col(f"{n}_json")) for n in points})
 
 
-def _opened(env: DataFrame, shape: str, *fields: str) -> DataFrame:
+def _opened(env: DataFrame, shape: str, *fields: str, keep: Sequence[str] = ()) -> DataFrame:
     """Messages with their fields as raw text (``_top``) and as objects of the given shape (``_shape``)."""
-    e = _envelope(env)
+    e = _envelope(env, keep)
     top = raw_object(finite_coordinates(F.col("raw_value")), *fields)
     return e.withColumn("_top", top).withColumn("_shape", F.from_json("raw_value", shape))
 
 
-def _envelope(env: DataFrame) -> DataFrame:
+def _envelope(env: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return env.select(
+        *keep,
         "partition",
         "offset",
         "timestamp",
@@ -170,14 +172,15 @@ def classify_requests(env: DataFrame) -> DataFrame:
     )
 
 
-def classify_matches(env: DataFrame) -> DataFrame:
+def classify_matches(env: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every archived match message with its reason and flat match columns.
 
     The buffer radius travels in km; it is returned in metres, or null when
-    the circle has no numeric radius in km (the row stays valid).
+    the circle has no numeric radius in km (the row stays valid). ``keep`` names
+    more columns of ``env`` that stay.
     """
     shape = f"bufferedPerson struct<personId: {ENTITY}, position: {POINT}>, taxi struct<id: {ENTITY}, position: {POINT}>"
-    e = _opened(env, shape, "bufferedPerson", "taxi")
+    e = _opened(env, shape, "bufferedPerson", "taxi", keep=keep)
     e = e.withColumn("_bp", raw_object(F.col("_top.bufferedPerson"), "position", "buffer"))
     e = e.withColumn("_tx", raw_object(F.col("_top.taxi"), "position"))
     e = _parsed(
@@ -190,6 +193,7 @@ def classify_matches(env: DataFrame) -> DataFrame:
     points_ok = F.col("_ppt.ok") & F.col("_tpt.ok")
     return _settled(
         e,
+        *keep,
         "partition",
         "offset",
         "timestamp",

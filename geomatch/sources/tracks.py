@@ -1,8 +1,10 @@
 """Recorded taxi track files: headerless ``taxi_uuid,lon,lat`` lines in time order.
 
-A file is read whole (one row per file), so line order is kept without any
-shuffle: each file is split, checked and stamped inside its own row with
+In a table of files, each is one row, so line order is kept without any
+shuffle: a file is split, checked and stamped inside its own row with
 array functions, and files are spread over tasks like any other rows.
+Files on disk may be of any size: ``load_track_dir`` reads one with as many
+tasks as it has splits.
 
 Line rules: lines end at line feeds and lose one trailing carriage return;
 text after the last line feed is a line only if non-empty. Line numbers count
@@ -14,7 +16,7 @@ longitude in [-180, 180] and latitude in [-90, 90].
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geomatch.functions.geo import UUID_PATTERN
@@ -28,7 +30,7 @@ _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def read_track_dir(spark: SparkSession, path: str) -> DataFrame:
     """A directory tree of track files as (path, body) rows, one per file."""
-    df = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    df = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return df.select(F.input_file_name().alias("path"), F.col("value").alias("body"))
 
 
@@ -80,7 +82,36 @@ def load_tracks(files: DataFrame, start: str = DEFAULT_START, step_ms: int = DEF
 
     ``files`` has (path, body). Repeated lines are kept, each a row.
     """
-    parsed = files.select("path", F.explode(_parsed_lines(F.col("body"))).alias("l"))
+    return _stamped(files.select("path", F.explode(_parsed_lines(F.col("body"))).alias("l")), start, step_ms)
+
+
+def load_track_dir(spark: SparkSession, path: str, start: str = DEFAULT_START, step_ms: int = DEFAULT_STEP_MS) -> DataFrame:
+    """The same rows as ``load_tracks`` of ``read_track_dir``, however large a file is."""
+    lines = number_lines(spark, path)
+    parsed = lines.select("path", F.inline(F.array(F.struct(_parse(F.regexp_replace("line", "\r$", ""), F.col("line_no")).alias("l")))))
+    return _stamped(parsed, start, step_ms)
+
+
+def number_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files under ``path`` with its number in its file from 0: (path, line_no, line).
+
+    A task reads a split's lines in order, so their row ids are consecutive. Only the
+    number of lines of each split has to be known to turn these into line numbers:
+    lines are neither sorted nor gathered by file. Both reads below cut the files into
+    the same splits, because these depend on file sizes and settings alone.
+    """
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    rows = text.select(
+        F.input_file_name().alias("path"), F.input_file_block_start().alias("split"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"),
+    )
+    splits = rows.groupBy("path", "split").agg(F.min("row").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")
+    return rows.join(splits.select("path", "split", shift.alias("shift")), ["path", "split"]).select("path", (F.col("row") + F.col("shift")).alias("line_no"), "line")
+
+
+def _stamped(parsed: DataFrame, start: str, step_ms: int) -> DataFrame:
     start_ms = F.unix_millis(F.to_timestamp(F.lit(start)))
     return parsed.where(F.col("l.ok")).select(
         "path",

@@ -2,7 +2,7 @@ import random
 
 from geomatch.functions.geo import BUFFER_RADIUS_M
 from geomatch.operators import history
-from geomatch.sources.tracks import load_tracks, track_file_report
+from geomatch.sources.tracks import load_track_dir, load_tracks, read_track_dir, track_file_report
 
 B = (-122.121017456055, 37.7742691040039)
 TS = 12345678500
@@ -116,5 +116,26 @@ def test_tracks(spark):
     assert rep == {"a.txt": (9, 4, 2, 1), "b.txt": (2, 0, 0, 0), "c.txt": (1, 1, 0, 1)}
 
 
+def test_one_large_track_file_is_read_by_many_tasks(spark, tmp_path):
+    # Made-up tracks with blank, broken and CRLF lines; the large file has no final line feed.
+    u = "20dbebf0-4f47-4586-855f-e7dd5c1f5b5e"
+    kinds = ["{u},{x},48.7", "", "{u},{x}", "{u},{x},48.7\r", " {u} ,{x}, 1"]
+    (tmp_path / "deep").mkdir()
+    for name, count in (("large.txt", 30_000), ("deep/small.txt", 7), ("deep/blank.txt", 0)):
+        lines = [kinds[i % 5].format(u=u, x=i / 1000) for i in range(count)]
+        (tmp_path / name).write_bytes("\n".join(lines).encode())
+    want = sorted(map(tuple, load_tracks(read_track_dir(spark, str(tmp_path))).collect()))
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100000")
+    try:
+        got = load_track_dir(spark, str(tmp_path))
+        assert sorted(map(tuple, got.collect())) == want and len(want) == 18_004
+        splits = spark.read.text(str(tmp_path), recursiveFileLookup=True).select("_metadata.file_block_start").distinct().count()
+        assert splits > 5
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_buffer_constant():
     assert abs(BUFFER_RADIUS_M - 9266.2566) < 1e-4

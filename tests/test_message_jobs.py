@@ -1,10 +1,12 @@
 """Jobs that write messages: decoding what they write gives back the rows they encoded."""
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from geomatch.plans import common, match_jobs, track_jobs
 from geomatch.operators.matching import match_in_buffer
 from geomatch.sources.feeds import classify_matches, classify_positions
+from geomatch.sources.messages import publish_matches, read_each_once, write_messages
 
 MATCH_FIELDS = ["geohash", "person_id", "person_lon", "person_lat", "taxi_id", "taxi_lon", "taxi_lat", "match_ts"]
 PAIR_KEY = ["person_partition", "person_offset", "taxi_partition", "taxi_offset"]
@@ -61,3 +63,42 @@ def test_track_replay_messages_decode_to_the_loaded_tracks(spark, data_root):
     want = sorted(tuple(r) for r in track_jobs.load_tracks_job(spark, d)
                   .select("path", "line_no", "taxi_id", "ts", "lon", "lat").collect())
     assert got == want and len(got) > 0
+
+
+def _two_alike(spark):
+    """Two matches of equal content that stem from a ping sent twice, made up for the test."""
+    row = "'u09t' geohash, '{0}' person_id, 2.1 person_lon, 48.1 person_lat, 0 person_partition, 5L person_offset, '{1}' taxi_id, " \
+          "2.2 taxi_lon, 48.2 taxi_lat, 1 taxi_partition, {2}L taxi_offset, 9266.257 buffer_m, timestamp_millis(1000) match_ts"
+    ids = ("20dbebf0-4f47-4586-855f-e7dd5c1f5b5e", "30dbebf0-4f47-4586-855f-e7dd5c1f5b5e")
+    return spark.sql(" UNION ALL ".join("SELECT " + row.format(*ids, offset) for offset in (7, 8)))
+
+
+def test_consumers_tell_repeats_from_matches_of_equal_content(spark, scratch):
+    found = _two_alike(spark)
+    out = publish_matches(found, carry_time=True, carry_id=True, keep=())
+    write_messages(out.limit(1), scratch + "/topic")
+    write_messages(out, scratch + "/topic")
+    sent = spark.read.parquet(scratch + "/topic")
+    plain = publish_matches(found, carry_time=True, keep=()).select("key", "value")
+    assert set(sent.select("key", "value").collect()) == set(plain.collect())
+    got = read_each_once(sent)
+    assert sorted(r.copies for r in got.collect()) == [1, 2]
+    columns = [c for c in got.columns if c != "copies"]
+    assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, found.select([F.col(c).cast(got.schema[c].dataType) for c in columns]).collect()))
+
+
+def test_a_topic_gets_key_value_and_headers(spark, monkeypatch):
+    asked = {}
+
+    def save(writer):
+        asked["columns"] = writer._df.columns
+
+    monkeypatch.setattr(DataFrameWriter, "format", lambda self, name: asked.update(format=name) or self)
+    monkeypatch.setattr(DataFrameWriter, "options", lambda self, **given: asked.update(given) or self)
+    monkeypatch.setattr(DataFrameWriter, "option", lambda self, name, value: asked.update({name: value}) or self)
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    servers = {"kafka.bootstrap.servers": "broker:9092"}
+    write_messages(publish_matches(_two_alike(spark), carry_id=True), "ride-matches", servers)
+    assert asked == {"format": "kafka", "topic": "ride-matches", "columns": ["key", "value", "headers"], **servers}
+    write_messages(publish_matches(_two_alike(spark)), "ride-matches", servers)
+    assert asked["columns"] == ["key", "value"]
