@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from geomatch.functions.geo import BUFFER_RADIUS_M
 from geomatch.operators import cells, reports, sequences, views
+from geomatch.operators.forecast import forecast_last_week, hourly_requests
 from geomatch.operators.release import weekly_request_areas
+from geomatch.operators.simplify import simplify_tracks
 from geomatch.plans.common import feed, positions, requests, stored_feed, table
 from geomatch.session import RunDir
 from geomatch.sources import feeds, messages, posts
@@ -198,3 +200,15 @@ def taxi_dwell_per_cell_hour_job(spark: SparkSession, data_dir: str) -> DataFram
 def release_request_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly ride demand per area for open data, each figure from ten riders at least."""
     return weekly_request_areas(requests(spark, data_dir))
+
+
+def forecast_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride requests per cell and hour of the last week, as forecast from the weeks before and as they came."""
+    path = RunDir(spark, "forecast_requests").path("hourly")
+    hourly_requests(requests(spark, data_dir)).write.parquet(path)
+    return forecast_last_week(spark.read.parquet(path))
+
+
+def simplify_taxi_tracks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pings that still tell to within 25 m where every taxi was."""
+    return simplify_tracks(positions(spark, data_dir))
