@@ -152,3 +152,13 @@ def test_nearest_vectors_equal_all_scores(spark, monkeypatch):
             expected.update((i, -s, j) for s, j in best)
     found = vector_search.nearest_vectors(frame, vector_search.F.col("vec_id") % 50 == 0).where("query_id != 50").collect()
     assert {(r.query_id, r.score, r.vec_id) for r in found} == {x for x in expected if x[0] != 50}
+
+
+def test_nearest_vectors_of_large_numbers_are_exact():
+    # Scores near 2**60 that differ by less than a double can tell apart.
+    chance = np.random.default_rng(5)
+    vectors = np.hstack([np.full((3000, 1), 2**30), chance.integers(-6, 7, (3000, 8))])
+    ids, queries = np.arange(len(vectors)), vectors[:40]
+    found = vector_search.ApproximationFile(ids, vectors).nearest(ids[:40], queries, 5)
+    expected = [(i, *best) for i, q in enumerate(queries) for best in sorted(((j, s) for j, s in enumerate(vectors @ q) if j != i), key=lambda x: (-x[1], x[0]))[:5]]
+    assert found == expected
