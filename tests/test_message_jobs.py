@@ -102,3 +102,13 @@ def test_a_topic_gets_key_value_and_headers(spark, monkeypatch):
     assert asked == {"format": "kafka", "topic": "ride-matches", "columns": ["key", "value", "headers"], **servers}
     write_messages(publish_matches(_two_alike(spark)), "ride-matches", servers)
     assert asked["columns"] == ["key", "value"]
+
+
+def test_stored_messages_are_packed_tightly(spark, scratch):
+    from geomatch.sources.messages import write_messages
+
+    sent = spark.range(50).selectExpr("'{}' AS key", "to_json(struct(id)) AS value")
+    write_messages(sent, f"{scratch}/sent")
+    stored = spark.read.parquet(f"{scratch}/sent")
+    assert all(".zstd." in file for file in stored.inputFiles())
+    assert sorted(stored.collect()) == sorted(sent.collect())
