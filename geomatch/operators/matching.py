@@ -75,8 +75,8 @@ def as_taxis(positions: DataFrame) -> DataFrame:
 
 def shape_matches(pairs: DataFrame, buffer_m: float = BUFFER_RADIUS_M,
                   precision: int = DEFAULT_PRECISION) -> DataFrame:
-    """Add the output key (the taxi's cell), the buffer and the match time."""
-    keyed = with_geohash(pairs, "taxi_lon", "taxi_lat", "geohash", precision)
+    """Add the output key (the taxi's cell, unless ``pairs`` has it as ``geohash``), the buffer and the match time."""
+    keyed = pairs if "geohash" in pairs.columns else with_geohash(pairs, "taxi_lon", "taxi_lat", "geohash", precision)
     return keyed.select(
         "geohash",
         "person_id",
@@ -99,10 +99,13 @@ def shape_matches(pairs: DataFrame, buffer_m: float = BUFFER_RADIUS_M,
 
 def pair_requests(requests: DataFrame, positions: DataFrame, radius_m: float, before_ms: int,
                   after_ms: int, **tuning) -> DataFrame:
-    """Raw pairs of typed requests and pings by time window and distance."""
+    """Raw pairs of typed requests and pings by time window and distance, with the ping's cell as ``geohash``.
+
+    A ping is in many pairs, so its cell is worked out before the join.
+    """
     return radius_join(
         as_people(requests),
-        as_taxis(positions),
+        with_geohash(as_taxis(positions), "taxi_lon", "taxi_lat", "geohash"),
         radius_m=radius_m,
         before_ms=before_ms,
         after_ms=after_ms,

@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 import random
+import re
 
 import pytest
 
@@ -108,3 +109,18 @@ def test_points_from_expressions_and_an_output_shape(spark):
     )
     assert found.columns == ["l", "r", "metres"]
     assert {(r.l, r.r) for r in found.collect()} == brute(left, right, 4_000.0, 60_000, 60_000)
+
+
+def test_match_join_is_short_enough_to_be_compiled(spark, scratch, capsys):
+    """The JVM interprets methods of over 8,000 bytes, which takes several times as long for each match."""
+    row = ["'a' AS person_id", "now() AS ts", "0D AS lon", "0D AS lat", "0 AS partition", "0L AS offset"]
+    spark.range(1).selectExpr(*row).write.parquet(f"{scratch}/requests")
+    requests = spark.read.parquet(f"{scratch}/requests")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        match_nearby(requests, requests.withColumnRenamed("person_id", "taxi_id")).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
