@@ -220,3 +220,9 @@ def test_strict_ingest_names_the_first_invalid_message_and_publishes_nothing(spa
     report = feed_jobs.strict_ingest_positions_job(spark, f"{scratch}/bad").collect()
     assert [(r.partition, r.offset, r.reason) for r in report] == [(0, 9, "bad_position")]
     assert feed_jobs.strict_ingest_positions_job(spark, f"{scratch}/good").count() == 0
+
+
+def test_match_message_is_parsed_once(spark, capsys):
+    """One parse for the value and one for the key, however many fields are read."""
+    classify_matches(envelope(spark, [(0, 1, "{}")])).explain()
+    assert capsys.readouterr().out.count("from_json(") == 2
