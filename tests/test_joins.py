@@ -7,7 +7,7 @@ import pytest
 
 from geomatch.functions.geo import EARTH_RADIUS_M
 from geomatch.operators.joins import interval_join, radius_join
-from geomatch.operators.matching import match_nearby
+from geomatch.operators.matching import match_nearby, requests_nearby
 
 T0 = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
 
@@ -75,6 +75,29 @@ def test_window_and_radius_edges(spark):
     assert got == [(0, 1), (0, 2), (1, 10), (1, 12), (1, 12)]
 
 
+def test_requests_nearby_are_those_with_a_match(spark):
+    schema = "{} string, ts timestamp, lon double, lat double, partition int, offset bigint"
+    asked, seen = points(31, 150), points(32, 400)
+    rows = lambda found: [(str(i), t, lon, lat, 0, i) for i, t, lon, lat in found]
+    requests, pings = spark.createDataFrame(rows(asked), schema.format("person_id")), spark.createDataFrame(rows(seen), schema.format("taxi_id"))
+    near = requests_nearby(requests, pings)
+    assert "left_semi" in near._jdf.queryExecution().optimizedPlan().toString().lower().replace("leftsemi", "left_semi")
+    found = [r["offset"] for r in near.collect()]
+    expected = {i for i, _ in brute(asked, seen, 4023.35, 5, 120_000)}
+    assert sorted(found) == sorted(expected)
+    assert 0 < len(expected) < len(asked)
+
+
+def test_match_join_does_little_for_each_candidate(spark):
+    schema = "{} string, ts timestamp, lon double, lat double, partition int, offset bigint"
+    one = [("a", T0, 0.0, 0.0, 0, 1)]
+    found = match_nearby(spark.createDataFrame(one, schema.format("person_id")), spark.createDataFrame(one, schema.format("taxi_id")))
+    above, join, below = re.split(r"(Join Inner.*)", found._jdf.queryExecution().optimizedPlan().toString(), maxsplit=1)
+    # Adding an interval goes through a calendar, and a cell's text takes twenty steps.
+    assert "INTERVAL" not in join
+    assert "substr" not in above and re.search(r"Generate explode\(array\(_geohash", below)
+
+
 def test_interval_join_on_key(spark):
     left = spark.createDataFrame([(1, "a", T0), (2, "b", T0)], "li int, lk string, lts timestamp")
     right = spark.createDataFrame(
