@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from geomatch.functions.jsonfields import plain_message, whole_object
 from geomatch.sources import messages
 from geomatch.sources.feeds import classify_matches, classify_positions, ingest_matches, ingest_positions
 from geomatch.sources.posts import classify_posts
@@ -28,6 +29,23 @@ def ping(uuid, coords, extra=""):
     return '{"id":{"id":"%s"},"position":{"type":"Point","coordinates":%s}%s}' % (uuid, coords, extra)
 
 
+def test_plain_messages_are_read_as_the_parser_reads_them(spark):
+    plain = [ping(u, c) for u in (U, U.upper(), "-" * 36) for c in ("[2.5,48.8]", "[-0.0,0.10]", "[-73.916061,40.73414]", "[999.12345678901234567,1.0]")]
+    other = [ping(U, c) for c in ("[-0,1.5]", "[2,48]", "[1e1,2.5]", "[02.5,48.8]", "[2.5, 48.8]", "[2.5,48.8,1.5]", '["2.5",48.8]', "[.5,1.5]")]
+    other += [plain[0] + "\n", " " + plain[0], plain[0] + "}", plain[0][:-1], ping(U, "[2.5,48.8]", ',"x":1'), ping(U[:-1], "[2.5,48.8]"), ""]
+    texts = spark.createDataFrame([(t,) for t in plain + other], "text string")
+    parsed = whole_object(F.col("text"), "id: struct<id: string>, position: struct<type: string, coordinates: array<double>>")
+    rows = texts.select("text", plain_message(F.col("text"), "id").alias("cut"), parsed.alias("parsed")).collect()
+    assert {r["text"] for r in rows if r["cut"]} == set(plain)
+    assert all(str(r["cut"]) == str(r["parsed"]) for r in rows if r["cut"])
+
+
+def test_decoding_loads_no_table_of_letters(spark):
+    # Spark's lower() takes seconds at its first use in every process.
+    plan = ingest_positions(envelope(spark, [(0, 1, ping(U, "[2.5,48.8]"))]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "lower(" not in plan
+
+
 def test_position_reasons(spark):
     cases = [
         (0, 1, ping(U, "[2.5,48.8]")),
