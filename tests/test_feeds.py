@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from geomatch.functions.jsonfields import plain_message, whole_object
+from geomatch.functions.jsonfields import plain_match, plain_message, whole_object
 from geomatch.sources import messages
 from geomatch.sources.feeds import classify_matches, classify_positions, ingest_matches, ingest_positions
 from geomatch.sources.posts import classify_posts
@@ -40,6 +40,17 @@ def test_plain_messages_are_read_as_the_parser_reads_them(spark):
     assert all(str(r["cut"]) == str(r["parsed"]) for r in rows if r["cut"])
 
 
+def test_plain_matches_are_read_as_the_parser_reads_them(spark):
+    values = {"geohash": "u09t", "person_id": U, "plon": 2.5, "plat": -48.8, "buffer_m": 9266.2566, "taxi_id": U[::-1], "tlon": -0.25, "tlat": 48.75}
+    plain = [messages.match_message(*map(F.lit, values.values()), **more)[1] for more in ({}, {"matchMs": F.lit(1_777_000_000_000)})]
+    texts = spark.range(1).select(F.explode(F.array(*plain, *(F.concat(F.lit(" "), p) for p in plain), *(F.replace(p, F.lit("km"), F.lit("m")) for p in plain))).alias("text"))
+    point, circle = "struct<type: string, coordinates: array<double>>", "struct<radius: double, properties: struct<radius_units: string>>"
+    fields = f"bufferedPerson: struct<personId: struct<id: string>, position: {point}, buffer: {circle}>, taxi: struct<id: struct<id: string>, position: {point}>"
+    rows = texts.select(plain_match(F.col("text")).alias("cut"), whole_object(F.col("text"), fields).alias("parsed")).collect()
+    assert [r["cut"] is not None for r in rows] == [True, True, False, False, False, False]
+    assert all(str(r["cut"]) == str(r["parsed"]) for r in rows[:2])
+
+
 def test_decoding_loads_no_table_of_letters(spark):
     # Spark's lower() takes seconds at its first use in every process.
     plan = ingest_positions(envelope(spark, [(0, 1, ping(U, "[2.5,48.8]"))]))._jdf.queryExecution().optimizedPlan().toString()
